@@ -1,0 +1,25 @@
+"""Join helpers.
+
+A side is broadcast only when its size is known to be small: either it is
+bounded by construction (fixed code lists, one row per calendar day of a
+bounded window) or its row count has been checked here.  Beyond the limit
+the join is left to Spark's shuffle join, which scales with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it as is.
+
+    The count is one cheap job over the (small, usually materialized)
+    dimension; it never touches the fact.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
