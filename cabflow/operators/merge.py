@@ -154,7 +154,7 @@ def fold_upsert(target: DataFrame, batches: DataFrame, keys: list[str] = BUSINES
 
 
 def audit_by_file(folded: DataFrame, plan: DataFrame, distance: str = "TRIP_DISTANCE",
-                  audit_key: list[str] = AUDIT_KEY) -> DataFrame:
+                  audit_key: list[str] = AUDIT_KEY, baseline: DataFrame | None = None) -> DataFrame:
     """One audit row per loaded file describing the table right after it.
 
     total_rows, duplicate_groups (audit-key groups holding more than one
@@ -162,12 +162,13 @@ def audit_by_file(folded: DataFrame, plan: DataFrame, distance: str = "TRIP_DIST
     and the unrounded min, max and mean distance.  Keys and distance never
     change after insert, so the table after file s is the rows born at or
     before s; the per-file figures are running totals over at most one row
-    per file.
+    per file.  ``baseline`` (one row: n, dn, dsum, dmin, dmax, dups) adds
+    table rows outside ``folded`` that the load did not touch.
     """
     per_birth = folded.groupBy(BIRTH).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(distance).alias("dn"),
-        F.sum(distance).alias("dsum"),
+        F.sum(distance).cast("double").alias("dsum"),
         F.min(distance).alias("dmin"),
         F.max(distance).alias("dmax"),
     )
@@ -179,6 +180,15 @@ def audit_by_file(folded: DataFrame, plan: DataFrame, distance: str = "TRIP_DIST
         .groupBy(*audit_key).agg(F.min(BIRTH).alias(BIRTH))
         .groupBy(BIRTH).agg(F.count(F.lit(1)).alias("dups"))
     )
+    if baseline is not None:
+        base = baseline.select(F.lit(0).alias(BIRTH), "n", "dn", F.col("dsum").cast("double").alias("dsum"),
+                               "dmin", "dmax")
+        per_birth = per_birth.unionByName(base)
+        dup_from = dup_from.unionByName(baseline.select(F.lit(0).alias(BIRTH), "dups"))
+        per_birth = per_birth.groupBy(BIRTH).agg(F.sum("n").alias("n"), F.sum("dn").alias("dn"),
+                                                 F.sum("dsum").alias("dsum"), F.min("dmin").alias("dmin"),
+                                                 F.max("dmax").alias("dmax"))
+        dup_from = dup_from.groupBy(BIRTH).agg(F.sum("dups").alias("dups"))
     steps = plan.select(F.col(SEQ).alias(BIRTH), "FILE_NAME", "ARRIVED_AT").unionByName(
         plan.sparkSession.createDataFrame([(0, None, None)], f"{BIRTH} int, FILE_NAME string, ARRIVED_AT timestamp_ntz"))
     figures = steps.join(per_birth, BIRTH, "left").join(dup_from, BIRTH, "left")
@@ -196,6 +206,30 @@ def audit_by_file(folded: DataFrame, plan: DataFrame, distance: str = "TRIP_DIST
     ).where(F.col(BIRTH) > 0)
 
 
+def month_statistics(table: DataFrame, month_col: str, distance: str = "TRIP_DISTANCE",
+                     audit_key: list[str] = AUDIT_KEY) -> DataFrame:
+    """Per month: rows, audit-key groups with repeats and distance figures.
+
+    Audit keys contain the pickup time, so a group never spans two months
+    and per-month figures add up to the table's.
+    """
+    per_key = table.groupBy(month_col, *audit_key).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count(distance).alias("dn"),
+        F.sum(distance).cast("double").alias("dsum"),
+        F.min(distance).alias("dmin"),
+        F.max(distance).alias("dmax"),
+    )
+    return per_key.groupBy(month_col).agg(
+        F.sum("c").cast("bigint").alias("n"),
+        F.sum("dn").cast("bigint").alias("dn"),
+        F.sum("dsum").alias("dsum"),
+        F.min("dmin").alias("dmin"),
+        F.max("dmax").alias("dmax"),
+        F.count_if(F.col("c") > 1).cast("bigint").alias("dups"),
+    )
+
+
 def table_audit(table: DataFrame, at_lit: Column, distance: str = "TRIP_DISTANCE",
                 audit_key: list[str] = AUDIT_KEY, buffer_rows: int = 0) -> DataFrame:
     """One audit row describing a table now.

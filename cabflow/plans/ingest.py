@@ -30,6 +30,7 @@ from cabflow.operators.merge import (
     BIRTH,
     audit_by_file,
     fold_upsert,
+    month_statistics,
     load_plan,
     prepare_batches,
     table_audit,
@@ -42,6 +43,7 @@ from cabflow.sources.raw import (
     PICKUP_MONTH_PARTITION,
     RAW_SCHEMA,
     align_to_raw,
+    by_month_for_write,
     pickup_month_partition,
     with_wall_clock_times,
 )
@@ -117,11 +119,23 @@ def read_raw_table(spark: SparkSession, table: str, months: list[str | None] | N
     return df.drop(PICKUP_MONTH_PARTITION)
 
 
+def stats_path(table: str) -> str:
+    """Per-month statistics kept beside the raw table for load audits."""
+    return f"{table}__month_stats"
+
+
+def _write_month_stats(df: DataFrame, table: str) -> None:
+    by_month_for_write(month_statistics(pickup_month_partition(df), PICKUP_MONTH_PARTITION)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(PICKUP_MONTH_PARTITION).parquet(stats_path(table))
+
+
 def create_raw_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Create the raw table from rows already in raw form (times as timestamps)."""
     rows = with_wall_clock_times(rows)
-    pickup_month_partition(rows).write.mode("overwrite").partitionBy(PICKUP_MONTH_PARTITION).parquet(table)
+    by_month_for_write(pickup_month_partition(rows)).write.mode("overwrite").partitionBy(
+        PICKUP_MONTH_PARTITION).parquet(table)
     write_table_schema(spark, table, [(c, t) for c, t in rows.dtypes])
+    _write_month_stats(read_raw_table(spark, table), table)
 
 
 # --- schema evolution --------------------------------------------------------
@@ -216,7 +230,8 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
                                                "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
     report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
 
-    months = [r[0] for r in batches.select(year_month_text(PICKUP)).distinct().collect()]
+    months = [r[0] for r in conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)), SOURCE_FILE,
+                                           "left_semi").select(year_month_text(PICKUP)).distinct().collect()]
     report.months = sorted([m_ for m_ in months if m_ is not None]) + ([None] if None in months else [])
     target = read_raw_table(spark, table, months)
     for c, t in new_schema:
@@ -230,18 +245,18 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
 
     scratch = scratch or f"{table}.__load_scratch"
     try:
-        pickup_month_partition(folded).write.mode("overwrite").partitionBy(PICKUP_MONTH_PARTITION).parquet(
-            scratch + "/months")
+        by_month_for_write(pickup_month_partition(folded)).write.mode("overwrite").partitionBy(
+            PICKUP_MONTH_PARTITION).parquet(scratch + "/months")
         merged = spark.read.parquet(scratch + "/months")
         if audit_table:
-            whole = _whole_table_births(spark, table, merged, months)
-            audit_by_file(whole, plan).select(
+            audit_by_file(merged, plan, baseline=_untouched_baseline(spark, table, months)).select(
                 "FILE_NAME", "timestamp", "total_rows", "duplicate_groups", "buffer_rows",
                 "min_distance", "max_distance", "avg_distance",
             ).write.mode("overwrite").parquet(scratch + "/audit")
-        merged.drop(BIRTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        by_month_for_write(merged.drop(BIRTH)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(PICKUP_MONTH_PARTITION).parquet(table)
         write_table_schema(spark, table, new_schema)
+        _write_month_stats(merged.drop(BIRTH), table)
         if audit_table:
             spark.read.parquet(scratch + "/audit").write.mode("append").parquet(audit_table)
     except Exception as e:
@@ -253,15 +268,19 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     return report
 
 
-def _whole_table_births(spark: SparkSession, table: str, merged: DataFrame, months: list) -> DataFrame:
-    """The table after the load with each row's birth: untouched months are all 0."""
+def _untouched_baseline(spark: SparkSession, table: str, months: list) -> DataFrame | None:
+    """Audit figures of the months a load does not touch, from the month statistics."""
+    if not path_exists(spark, stats_path(table)):
+        return None
+    stats = spark.read.parquet(stats_path(table))
     named = [m for m in months if m is not None]
     touched = F.col(PICKUP_MONTH_PARTITION).isin(named) if named else F.lit(False)
     if None in months:
         touched = touched | F.col(PICKUP_MONTH_PARTITION).isNull()
-    untouched = spark.read.parquet(table).where(~F.coalesce(touched, F.lit(False)))
-    cols = ["TRIP_DISTANCE", PICKUP, "TPEP_DROPOFF_DATETIME", "VENDORID", "PULOCATIONID", "DOLOCATIONID"]
-    return merged.select(*cols, BIRTH).unionByName(untouched.select(*cols, F.lit(0).alias(BIRTH)))
+    return stats.where(~F.coalesce(touched, F.lit(False))).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("dn"), F.lit(0)).alias("dn"),
+        F.sum("dsum").alias("dsum"), F.min("dmin").alias("dmin"), F.max("dmax").alias("dmax"),
+        F.coalesce(F.sum("dups"), F.lit(0)).alias("dups"))
 
 
 # --- queries over the landing area -------------------------------------------

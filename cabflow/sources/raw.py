@@ -97,3 +97,14 @@ def align_to_raw(df: DataFrame, with_ingestion: bool = True, extra: list[str] |
 def pickup_month_partition(df: DataFrame) -> DataFrame:
     """Add the pickup year-month used to partition the raw table."""
     return df.withColumn(PICKUP_MONTH_PARTITION, year_month_text(PICKUP))
+
+
+def by_month_for_write(df: DataFrame, month_col: str = PICKUP_MONTH_PARTITION) -> DataFrame:
+    """Lay rows out for a write partitioned by month.
+
+    The rebalance hint shuffles on the month and lets adaptive execution
+    split a large month into several evenly sized tasks (and merge small
+    ones), so each month gets a few right-sized files rather than one small
+    file per upstream task, and no month ends up in a single huge task.
+    """
+    return df.hint("rebalance", month_col)

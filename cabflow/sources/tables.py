@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.sources.raw import PICKUP_MONTH_PARTITION, pickup_month_partition, read_raw
+from cabflow.sources.raw import PICKUP_MONTH_PARTITION, by_month_for_write, pickup_month_partition, read_raw
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -37,7 +37,7 @@ def write_raw_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     in ``df`` are replaced; the others are left as they are.
     """
     out = df if PICKUP_MONTH_PARTITION in df.columns else pickup_month_partition(df)
-    out.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PICKUP_MONTH_PARTITION).parquet(path)
+    by_month_for_write(out).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PICKUP_MONTH_PARTITION).parquet(path)
 
 
 def rewrite_raw_with_timestamps(spark: SparkSession, source: str, dest: str) -> DataFrame:
