@@ -64,9 +64,14 @@ def staging_rules(window_start: dt.date = WINDOW_START, window_end: dt.date = WI
 
 
 def _all_true(preds: list[Column]) -> Column:
-    out = F.lit(True)
-    for p in preds:
-        out = out & F.coalesce(p, F.lit(False))
+    """Conjunction for a filter: a NULL predicate drops the row there anyway.
+
+    Plain comparisons (not wrapped in coalesce) reach the Parquet reader as
+    pushed filters.
+    """
+    out = preds[0]
+    for p in preds[1:]:
+        out = out & p
     return out
 
 
