@@ -82,19 +82,12 @@ def dim_rate_code_job(spark, tables_dir):
     return star.dim_rate_code(spark)
 
 
-def _star_parts(spark, tables_dir):
-    stg = staged(spark, tables_dir)
-    return (star.fact_trips(stg), star.dim_date(stg), star.dim_location(stg),
-            star.dim_payment_type(spark), star.dim_rate_code(spark))
-
-
 def star_view_job(spark, tables_dir):
-    return star.star_view(*_star_parts(spark, tables_dir))
+    return star.star_view_of_staging(staged(spark, tables_dir))
 
 
 def top_borough_months_job(spark, tables_dir):
-    fact, dates, zones, _, _ = _star_parts(spark, tables_dir)
-    return reports.top_borough_months(fact, dates, zones)
+    return reports.top_borough_months_of_star(star.star_view_of_staging(staged(spark, tables_dir)))
 
 
 def zones_per_borough_job(spark, tables_dir):
@@ -107,12 +100,11 @@ def od_borough_flows_job(spark, tables_dir):
 
 def tips_by_payment_job(spark, tables_dir):
     stg = staged(spark, tables_dir)
-    return reports.tips_by_payment(star.fact_trips(stg), star.dim_payment_type(spark))
+    return reports.tips_by_payment(star.fact_trips(stg), star.dim_payment_type(spark), bounded=True)
 
 
 def trips_by_borough_job(spark, tables_dir):
-    stg = staged(spark, tables_dir)
-    return reports.trips_by_borough(star.fact_trips(stg), star.dim_location(stg))
+    return reports.trips_by_borough_of_star(star.star_view_of_staging(staged(spark, tables_dir)))
 
 
 # --- marts -----------------------------------------------------------------

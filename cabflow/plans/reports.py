@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.columns import (
     day_name3,
     day_of_week0,
+    month_name3,
     r2,
     year_month_text,
 )
@@ -36,6 +37,24 @@ def top_borough_months(fact: DataFrame, dates: DataFrame, zones: DataFrame, n: i
     return agg.orderBy(F.desc("revenue_total"), "borough", "month_name").limit(n)
 
 
+def top_borough_months_of_star(star_rows: DataFrame, n: int = 10) -> DataFrame:
+    """:func:`top_borough_months` over a star view whose labels are all present."""
+    agg = star_rows.select("pu_borough", month_name3("date_fk").alias("month_name"), "total_amount").groupBy(
+        F.col("pu_borough").alias("borough"), "month_name").agg(
+        r2(F.sum("total_amount")).alias("revenue_total"), F.count(F.lit(1)).alias("trip_count"))
+    return agg.orderBy(F.desc("revenue_total"), "borough", "month_name").limit(n)
+
+
+def trips_by_borough_of_star(star_rows: DataFrame) -> DataFrame:
+    """:func:`trips_by_borough` over a star view."""
+    agg = star_rows.groupBy(F.col("pu_borough").alias("borough")).agg(F.count(F.lit(1)).alias("total_trips"))
+    return agg.select(
+        "borough",
+        "total_trips",
+        (F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy())).alias("trip_share"),
+    )
+
+
 def zones_per_borough(zones: DataFrame) -> DataFrame:
     return zones.groupBy("borough").agg(F.count(F.lit(1)).alias("zone_count"))
 
@@ -107,14 +126,19 @@ def revenue_by_weekday(stg: DataFrame) -> DataFrame:
     )
 
 
-def tips_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mean tip and tip percentage per payment type; unknown codes get a NULL label."""
+def tips_by_payment(fact: DataFrame, payments: DataFrame, bounded: bool = False) -> DataFrame:
+    """Mean tip and tip percentage per payment type; unknown codes get a NULL label.
+
+    ``bounded`` says the payment list is a fixed code list, small by
+    construction, so it is broadcast without counting it first.
+    """
     agg = fact.groupBy("payment_type_fk").agg(
         F.count(F.lit(1)).alias("trip_count"),
         r2(F.avg("tip_amount")).alias("avg_tip_amount"),
         r2(F.avg("tip_pct")).alias("avg_tip_pct"),
     )
-    p = checked_broadcast(payments.select(F.col("payment_type_id").alias("payment_type_fk"), "payment_type_label"))
+    p = payments.select(F.col("payment_type_id").alias("payment_type_fk"), "payment_type_label")
+    p = F.broadcast(p) if bounded else checked_broadcast(p)
     return agg.join(p, "payment_type_fk", "left").select(
         "payment_type_fk", "payment_type_label", "trip_count", "avg_tip_amount", "avg_tip_pct")
 

@@ -9,7 +9,7 @@ not by the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import checked_broadcast
@@ -98,6 +98,24 @@ def dim_rate_code(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(RATE_CODES, "ratecode_id int, rate_description string")
 
 
+def payment_label(code) -> Column:
+    """Payment type label of a code from the fixed list, NULL for other codes."""
+    c = F.col(code) if isinstance(code, str) else code
+    out = None
+    for k, label in PAYMENT_TYPES:
+        out = F.when(c == k, label) if out is None else out.when(c == k, label)
+    return out
+
+
+def rate_description(code) -> Column:
+    """Rate code description from the fixed list, NULL for other codes."""
+    c = F.col(code) if isinstance(code, str) else code
+    out = None
+    for k, label in RATE_CODES:
+        out = F.when(c == k, label) if out is None else out.when(c == k, label)
+    return out
+
+
 def fact_trips(stg: DataFrame) -> DataFrame:
     """The trip fact: a projection of staging with five foreign keys."""
     return stg.select(
@@ -139,3 +157,25 @@ def star_view(fact: DataFrame, dates: DataFrame, zones: DataFrame, payments: Dat
     )
     return out.select(*FACT_COLUMNS, "day_name", "is_weekend", "pu_zone_name", "pu_borough",
                       "do_zone_name", "do_borough", "payment_type_label", "rate_description")
+
+
+def star_view_of_staging(stg: DataFrame) -> DataFrame:
+    """:func:`star_view` when the fact and all dimensions come from one staging frame.
+
+    Then every date and zone of the fact has its dimension row, and the
+    labels are functions of the key (weekday name, weekend flag, 'Zone <id>',
+    borough by id range, the two fixed code lists), so they are computed in
+    the same projection as the fact: no join, no shuffle, one scan.
+    """
+    fact = fact_trips(stg)
+    return fact.select(
+        *FACT_COLUMNS,
+        day_name3("date_fk").alias("day_name"),
+        is_weekend("date_fk").alias("is_weekend"),
+        zone_name("pu_location_fk").alias("pu_zone_name"),
+        borough_of("pu_location_fk").alias("pu_borough"),
+        zone_name("do_location_fk").alias("do_zone_name"),
+        borough_of("do_location_fk").alias("do_borough"),
+        payment_label("payment_type_fk").alias("payment_type_label"),
+        rate_description("ratecode_fk").alias("rate_description"),
+    )

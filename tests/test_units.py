@@ -16,6 +16,7 @@ from cabflow.operators.quantiles import exact_quantile
 from cabflow.plans import quality, staging, star
 from cabflow.plans.ingest import missing_months
 from cabflow.sources.raw import RAW_SCHEMA
+from tests.conftest import tables
 
 D = dt.datetime
 BASE = {
@@ -200,3 +201,13 @@ def test_snapshot_scenario(spark, boundary_raw):
     assert counts(h) == (6, 4, 2)
     with pytest.raises(ValueError):
         scd2_step(h, stg(a3, b3), D(2025, 1, 1))
+
+
+def test_inline_star_view_equals_joined_star_view(spark):
+    from cabflow.plans import jobs
+    stg = jobs.staged(spark, tables("sf0.01"))
+    joined = star.star_view(star.fact_trips(stg), star.dim_date(stg), star.dim_location(stg),
+                            star.dim_payment_type(spark), star.dim_rate_code(spark))
+    inline = star.star_view_of_staging(stg)
+    assert joined.columns == inline.columns
+    assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0
