@@ -7,7 +7,9 @@ form: for each key and column, the value of the last file (in load order)
 that has the key and carries the column wins, else the table's own value.
 So instead of one full-table join per file, all batches are reduced per key
 with ``max_by`` (a partial aggregate, at most one row per file and key
-after the in-file dedupe), and the result is joined to the table once.
+after the in-file dedupe).  The table is then left-joined to that result
+(adaptive execution splits a key that many table rows share), and keys new
+to the table are found by an anti join against the table's distinct keys.
 
 Key matching is plain equality by default, where a NULL key part never
 matches, so such rows are always inserted; ``null_safe=True`` makes NULL
@@ -123,24 +125,34 @@ def fold_upsert(target: DataFrame, batches: DataFrame, keys: list[str] = BUSINES
     aggs += [F.min_by(F.col(LOAD_TS), F.col(SEQ)).alias("_FIRST_TS"), F.min(SEQ).alias("_FIRST_SEQ")]
     u = b_keyed.groupBy(*[F.col(k).alias("_K_" + k) for k in keys]).agg(*aggs)
 
-    if null_safe:
-        cond = [F.col("_T_" + k).eqNullSafe(F.col("_K_" + k)) for k in keys]
-    else:
-        cond = [F.col("_T_" + k) == F.col("_K_" + k) for k in keys]
-    j = t_keyed.join(u, cond, "full_outer")
-    present = F.col("_T").isNotNull()
+    def match(left_prefix: str, right_prefix: str) -> list[Column]:
+        if null_safe:
+            return [F.col(left_prefix + k).eqNullSafe(F.col(right_prefix + k)) for k in keys]
+        return [F.col(left_prefix + k) == F.col(right_prefix + k) for k in keys]
+
+    # Table rows keep their place; matched ones take the batch values.  A left
+    # join lets adaptive execution split a key that many table rows share.
+    j = t_keyed.join(u, match("_T_", "_K_"), "left")
     merged_cols = []
     for c in data_cols:
         if c in keys:
-            merged_cols.append(F.when(present, F.col("_T_" + c)).otherwise(F.col("_K_" + c)).alias(c))
+            merged_cols.append(F.col("_T_" + c).alias(c))
         else:
             merged_cols.append(
                 F.when(F.col("_S_" + c).isNotNull(), F.col("_V_" + c)).otherwise(F.col("_T_" + c)).alias(c))
-    merged_cols += [
-        F.when(present, F.col("_T_" + INGESTION_TS)).otherwise(F.col("_FIRST_TS")).alias(INGESTION_TS),
-        F.when(present, F.col("_T_" + BIRTH)).otherwise(F.col("_FIRST_SEQ")).alias(BIRTH),
-    ]
-    out = j.select(*merged_cols)
+    merged_cols += [F.col("_T_" + INGESTION_TS).alias(INGESTION_TS), F.col("_T_" + BIRTH).alias(BIRTH)]
+    # Batch keys the table lacks are inserted; the table side is first reduced
+    # to its distinct keys, so repeated table rows cost nothing here.
+    table_keys = t_keyed.select(*[F.col("_T_" + k).alias("_D_" + k) for k in keys]).distinct()
+    new = u.join(table_keys, match("_K_", "_D_"), "left_anti")
+    inserted_cols = []
+    for c in data_cols:
+        if c in keys:
+            inserted_cols.append(F.col("_K_" + c).alias(c))
+        else:
+            inserted_cols.append(F.when(F.col("_S_" + c).isNotNull(), F.col("_V_" + c)).cast(types[c]).alias(c))
+    inserted_cols += [F.col("_FIRST_TS").alias(INGESTION_TS), F.col("_FIRST_SEQ").alias(BIRTH)]
+    out = j.select(*merged_cols).unionByName(new.select(*inserted_cols))
     if not null_safe:
         kept_loose = t_loose.select(*[F.col("_T_" + c).alias(c) for c in data_cols + [INGESTION_TS, BIRTH]])
         inserted_loose = b_loose.select(

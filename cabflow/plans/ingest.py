@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.columns import ntz_lit, year_month_text
 from cabflow.operators.dedupe import removed_per_group
+from cabflow.operators.joins import checked_broadcast
 from cabflow.operators.merge import (
     BIRTH,
     audit_by_file,
@@ -322,7 +323,7 @@ def late_arrivals(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     m = manifest_columns(manifest)
     m_ym = m.select(F.col("FILE_NAME").alias("_F"), F.col("YEAR_MONTH").alias("_YM"))
     r = rows.select(F.col(have[SOURCE_FILE]).alias("_F"), ym.alias("_P"))
-    counted = r.join(F.broadcast(m_ym), "_F", "inner").groupBy("_F").agg(
+    counted = r.join(checked_broadcast(m_ym), "_F", "inner").groupBy("_F").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_P") < F.col("_YM")).alias("earlier_rows"),
         F.count_if(F.col("_P") > F.col("_YM")).alias("later_rows"),
@@ -349,7 +350,7 @@ def reissue_changes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         F.col("FILE_NAME").alias("V2"), F.regexp_replace("FILE_NAME", "_v2", "_v1").alias("V1"), "YEAR_MONTH")
     kept = keep_first(conform_landing_rows(rows), BUSINESS_KEY, [SOURCE_FILE], FILE_ROW)
     values = [c for c, _ in RAW_SCHEMA if c not in BUSINESS_KEY]
-    pairs = F.broadcast(v2)
+    pairs = checked_broadcast(v2)
     old = kept.join(pairs.select(F.col("V1").alias(SOURCE_FILE), "V2"), SOURCE_FILE).select(
         "V2", *BUSINESS_KEY, F.struct(*values).alias("_OLD"))
     new = kept.join(pairs.select(F.col("V2").alias(SOURCE_FILE)), SOURCE_FILE).select(
