@@ -3,8 +3,8 @@
 A seasonal average: the trips a zone will see in a weekday-hour slot next
 week are predicted as the mean of that slot's counts over the last
 ``weeks`` full weeks of data (weeks without trips in the slot count as 0).
-Everything is an aggregate over zone-date-hour cells, whose number is
-bounded by zones x dates x 24, not by trips.
+Everything is one partial aggregate over the trips of the last weeks,
+filtered at the scan by date; only the last date reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,22 +16,24 @@ from cabflow.functions.columns import day_of_week0, day_period
 
 
 def seasonal_demand_forecast(stg: DataFrame, weeks: int = 4) -> DataFrame:
-    last = stg.agg(F.max("trip_date").alias("last_date"))
-    cells = stg.groupBy(F.col("pu_location_id").alias("pickup_zone"), "trip_date", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"))
+    last = stg.agg(F.max("trip_date")).first()[0]
+    spark = stg.sparkSession
+    if last is None:
+        return spark.createDataFrame([], "pickup_zone int, day_of_week int, week_starting string, "
+                                         "pickup_hour int, day_period string, forecast_trips double")
     # The window of history: the ``weeks`` x 7 days ending at the last date.
-    recent = cells.join(F.broadcast(last), F.col("trip_date") > F.date_sub("last_date", weeks * 7)).select(
-        "pickup_zone", day_of_week0("trip_date").alias("day_of_week"), "pickup_hour", "trips", "last_date")
-    per_slot = recent.groupBy("pickup_zone", "day_of_week", "pickup_hour").agg(
-        F.sum("trips").alias("trips"), F.first("last_date").alias("last_date"))
+    first = F.date_sub(F.lit(last), weeks * 7 - 1)
+    recent = stg.where(F.col("trip_date") >= first)
+    per_slot = recent.groupBy(
+        F.col("pu_location_id").alias("pickup_zone"),
+        day_of_week0("trip_date").alias("day_of_week"),
+        "pickup_hour",
+    ).agg(F.count(F.lit(1)).alias("trips"))
     return per_slot.select(
         "pickup_zone",
         "day_of_week",
-        F.date_format(F.next_day("last_date", "Mon"), "yyyy-MM-dd").alias("week_starting"),
+        F.date_format(F.next_day(F.lit(last), "Mon"), "yyyy-MM-dd").alias("week_starting"),
         "pickup_hour",
         day_period("pickup_hour").alias("day_period"),
         (F.col("trips") / F.lit(weeks)).cast("double").alias("forecast_trips"),
     )
-
-
-

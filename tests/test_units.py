@@ -211,3 +211,19 @@ def test_inline_star_view_equals_joined_star_view(spark):
     inline = star.star_view_of_staging(stg)
     assert joined.columns == inline.columns
     assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0
+
+
+def test_demand_forecast_is_the_mean_of_the_last_weeks(spark):
+    from cabflow.plans.forecast import seasonal_demand_forecast
+    # Made-up trips: zone 5 at 08:00 on the last four Mondays, 1 to 4 trips.
+    last = dt.date(2024, 3, 25)
+    rows = []
+    for w, n in enumerate([1, 2, 3, 4]):
+        day = last - dt.timedelta(days=7 * w)
+        rows += [(5, day, 8)] * n
+    rows += [(5, last - dt.timedelta(days=35), 8)] * 50
+    stg = spark.createDataFrame(rows, "pu_location_id int, trip_date date, pickup_hour int")
+    got = seasonal_demand_forecast(stg, 4).collect()
+    assert len(got) == 1
+    assert (got[0].pickup_zone, got[0].day_of_week, got[0].pickup_hour, got[0].forecast_trips) == (5, 1, 8, 2.5)
+    assert got[0].week_starting == "2024-04-01"
