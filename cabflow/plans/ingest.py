@@ -387,3 +387,36 @@ def fold_files(base: DataFrame, rows: DataFrame, manifest: DataFrame, *, order:
     plan = load_plan(m, order, load_ts, files=files)
     target = align_to_raw(with_wall_clock_times(base))
     return fold_upsert(target, prepare_batches(conformed, plan), BUSINESS_KEY, null_safe), plan
+
+
+def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Manifest of a landing folder: name, month and version from the file
+    name, arrival from the modification time and the columns each file has."""
+    from cabflow.sources.landing import _list_parquet_files
+    files = _list_parquet_files(spark, landing_dir)
+    cols = {p: [f.name for f in spark.read.parquet(p).schema.fields] for p, _ in files}
+    rows = [(p.rsplit("/", 1)[-1], dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None),
+             cols[p]) for p, ms in files]
+    m = spark.createDataFrame(rows, "FILE_NAME string, ARRIVED_AT timestamp_ntz, COLUMNS array<string>")
+    return m.select(
+        "FILE_NAME",
+        F.regexp_extract("FILE_NAME", r"(\d{4}-\d{2})", 1).alias("YEAR_MONTH"),
+        F.coalesce(F.regexp_extract("FILE_NAME", r"_v(\d+)\.", 1).cast("int"), F.lit(1)).alias("VERSION"),
+        "ARRIVED_AT",
+        "COLUMNS",
+    )
+
+
+def ingest_dir(spark: SparkSession, landing_dir: str, table: str, at=None, null_safe: bool = False,
+               audit_table: str | None = None) -> LoadReport:
+    """Load every ``*.parquet`` file of a landing folder into the raw table, in file-name order.
+
+    Each file is read with its own schema.  Inserted rows are stamped with
+    ``at`` (default: now, UTC).  The table must exist (see
+    :func:`create_raw_table`).
+    """
+    from cabflow.sources.landing import read_landing_dir
+    rows, _ = read_landing_dir(spark, landing_dir)
+    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return load_files(spark, table, rows, landing_manifest(spark, landing_dir), order=["FILE_NAME"],
+                      load_ts=ntz_lit(at), null_safe=null_safe, audit_table=audit_table)

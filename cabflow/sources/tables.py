@@ -62,3 +62,26 @@ def copy_table(spark: SparkSession, source: str, dest: str) -> DataFrame:
 
 def drop_partition_column(df: DataFrame) -> DataFrame:
     return df.drop(PICKUP_MONTH_PARTITION) if PICKUP_MONTH_PARTITION in df.columns else df
+
+
+def register_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("staging", "final")) -> list[str]:
+    """Register every table of the layer folders as a temporary view named after it."""
+    jvm = spark.sparkContext._jvm
+    names = []
+    for layer in layers:
+        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{layer}")
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            continue
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and not name.startswith(("_", ".")):
+                spark.read.parquet(st.getPath().toString()).createOrReplaceTempView(name)
+                names.append(name)
+    return names
+
+
+def query_tables(spark: SparkSession, root: str, sql: str) -> DataFrame:
+    """Run Spark SQL over the warehouse tables, addressed by model name."""
+    register_layers(spark, root)
+    return spark.sql(sql)

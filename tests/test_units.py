@@ -227,3 +227,27 @@ def test_demand_forecast_is_the_mean_of_the_last_weeks(spark):
     assert len(got) == 1
     assert (got[0].pickup_zone, got[0].day_of_week, got[0].pickup_hour, got[0].forecast_trips) == (5, 1, 8, 2.5)
     assert got[0].week_starting == "2024-04-01"
+
+
+def test_ingest_dir_and_query_tables(spark, tmp_path):
+    from cabflow.plans.ingest import create_raw_table, ingest_dir, read_raw_table
+    from cabflow.plans.warehouse import build_models
+    from cabflow.sources.tables import query_tables
+    # Made-up landing folder: two files, the second re-delivers the first trip with a new tip.
+    landing = tmp_path / "landing"
+    base = spark.createDataFrame([_row(1)], SCHEMA).drop("case_id", "INGESTION_TS", "CBD_CONGESTION_FEE")
+    one = base.toDF(*[c.lower() for c in base.columns])
+    for name, tip in [("trips_2024-01_p000_v1.parquet", 2.0), ("trips_2024-01_p000_v2.parquet", 3.0)]:
+        out = tmp_path / ("w-" + name)
+        one.withColumn("tip_amount", F.lit(tip)).coalesce(1).write.parquet(str(out))
+        part = next(p for p in out.iterdir() if p.name.endswith(".parquet"))
+        landing.mkdir(exist_ok=True)
+        part.rename(landing / name)
+    table = str(tmp_path / "raw_trips")
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).drop("case_id"))
+    report = ingest_dir(spark, str(landing), table, at=D(2026, 1, 1))
+    rows = read_raw_table(spark, table).collect()
+    assert report.files == 2 and len(rows) == 1 and rows[0].TIP_AMOUNT == 3.0
+    build_models(spark, read_raw_table(spark, table), str(tmp_path / "wh"))
+    got = query_tables(spark, str(tmp_path / "wh"), "SELECT total_trips FROM daily_summary").first()
+    assert got.total_trips == 1
