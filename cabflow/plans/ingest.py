@@ -34,7 +34,6 @@ from cabflow.operators.merge import (
     month_statistics,
     load_plan,
     prepare_batches,
-    table_audit,
 )
 from cabflow.sources.landing import FILE_ROW, SOURCE_FILE, conform_landing_rows, manifest_columns
 from cabflow.sources.raw import (
@@ -200,13 +199,16 @@ def evolved_columns(spark: SparkSession, table_schema: list[tuple[str, str]], ro
 
 def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataFrame, *,
                order: list[str] | None = None, load_ts: Column | None = None, null_safe: bool = False,
-               audit_table: str | None = None, scratch: str | None = None) -> LoadReport:
+               audit_table: str | None = None, scratch: str | None = None,
+               report_removed: bool = True) -> LoadReport:
     """Load landing rows of the manifest's files into the raw table at ``table``.
 
     ``rows`` are landing rows (any case, ``source_file`` and ``file_row``
     included); ``manifest`` has FILE_NAME, YEAR_MONTH, VERSION, ARRIVED_AT and
     COLUMNS.  Files load in ``order`` (default: file name).  Inserted rows
     get ``load_ts`` (default: the file's arrival) as INGESTION_TS.
+    ``report_removed`` counts the repeats each file's dedupe removed (one
+    extra grouped pass over the batch).
     """
     report = LoadReport()
     conformed = conform_landing_rows(rows)
@@ -214,22 +216,23 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     plan = load_plan(m, order or ["FILE_NAME"], load_ts,
                      files=conformed.select(F.col(SOURCE_FILE).alias("FILE_NAME")).distinct())
     plan = plan.cache()
-    report.files = plan.count()
+    loaded = file_schemas(conformed, m.join(plan.select("FILE_NAME"), "FILE_NAME", "left_semi"))
+    report.files = len(loaded)
     if report.files == 0:
         plan.unpersist()
         return report
 
     schema = read_table_schema(spark, table)
-    new_schema, added, conflicts = evolve_schema(schema, file_schemas(conformed, m.join(
-        plan.select("FILE_NAME"), "FILE_NAME", "left_semi")))
+    new_schema, added, conflicts = evolve_schema(schema, loaded)
     report.added_columns, report.type_conflicts = added, conflicts
     for f, c, tt, ft in conflicts:
         print(f"type conflict: {f} carries {c} as {ft}; the table keeps {tt}")
 
     batches = prepare_batches(conformed, plan)
-    removed = removed_per_group(conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)), SOURCE_FILE,
-                                               "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
-    report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
+    if report_removed:
+        removed = removed_per_group(conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)),
+                                                   SOURCE_FILE, "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
+        report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
 
     months = [r[0] for r in conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)), SOURCE_FILE,
                                            "left_semi").select(year_month_text(PICKUP)).distinct().collect()]

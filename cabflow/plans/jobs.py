@@ -340,7 +340,8 @@ def load_into_new_table(spark, tables_dir, *, year_month: str | None = None, nul
     from cabflow.plans.ingest import create_raw_table, load_files
     root = S.run_dir(spark, name)
     path, audit = f"{root}/raw_trips", f"{root}/load_audit"
-    create_raw_table(spark, path, _raw_rows_for_table(spark, tables_dir))
+    # The table starts with the legacy table's own columns; the load adds new ones.
+    create_raw_table(spark, path, raw_table(spark, tables_dir))
     rows, manifest = _landing(spark, tables_dir)
     if year_month is not None:
         manifest = manifest.where(F.col("year_month") == year_month)

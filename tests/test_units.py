@@ -251,3 +251,14 @@ def test_ingest_dir_and_query_tables(spark, tmp_path):
     build_models(spark, read_raw_table(spark, table), str(tmp_path / "wh"))
     got = query_tables(spark, str(tmp_path / "wh"), "SELECT total_trips FROM daily_summary").first()
     assert got.total_trips == 1
+
+
+def test_load_report_counts_repeats_and_new_columns(spark):
+    from cabflow.plans import jobs
+    folder = tables("sf0.001")
+    _, _, report = jobs.load_into_new_table(spark, folder, name="report-test")
+    rows = spark.read.parquet(f"{folder}/trip_files.parquet")
+    kept = jobs.dedupe_landing_files_job(spark, folder)
+    assert sum(report.removed_by_file.values()) == rows.count() - kept.count()
+    assert report.files == 29 and [c for c, _, _ in report.added_columns] == ["CBD_CONGESTION_FEE"]
+    assert report.added_columns[0][2] == "trips_2025-01_p000_v1.parquet" and report.type_conflicts == []
