@@ -35,7 +35,7 @@ from cabflow.operators.merge import (
     load_plan,
     prepare_batches,
 )
-from cabflow.sources.landing import FILE_ROW, SOURCE_FILE, conform_landing_rows, manifest_columns
+from cabflow.sources.landing import FILE_ROW, SOURCE_FILE, conform_landing_rows, manifest_columns, widened_type
 from cabflow.sources.raw import (
     BUSINESS_KEY,
     INGESTION_TS,
@@ -162,16 +162,16 @@ def evolve_schema(table_schema: list[tuple[str, str]], files: list[tuple[str, li
     return schema, added, conflicts
 
 
-def file_schemas(rows: DataFrame, carried: DataFrame) -> list[tuple[str, list[tuple[str, str]]]]:
-    """Per file (name order), its carried columns with their conformed types.
+def file_schemas(row_types: dict[str, str], carried: DataFrame) -> list[tuple[str, list[tuple[str, str]]]]:
+    """Per file (name order), its carried columns with their widened types.
 
-    Reads only the manifest (one row per file), never trip rows.
+    A file's own types come from the manifest when it records them, else
+    from ``row_types``.  Reads only the manifest (one row per file).
     """
-    types = dict(rows.dtypes)
     out = []
-    for r in carried.select("FILE_NAME", "COLUMNS").orderBy("FILE_NAME").collect():
-        cols = [(c.upper(), types.get(c.upper(), "string")) for c in r["COLUMNS"]]
-        out.append((r["FILE_NAME"], cols))
+    for r in carried.select("FILE_NAME", "COLUMNS", "TYPES").orderBy("FILE_NAME").collect():
+        own = r["TYPES"] or [row_types.get(c.upper(), "string") for c in r["COLUMNS"]]
+        out.append((r["FILE_NAME"], [(c.upper(), t) for c, t in zip(r["COLUMNS"], own)]))
     return out
 
 
@@ -211,12 +211,13 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     extra grouped pass over the batch).
     """
     report = LoadReport()
+    row_types = {f.name.upper(): widened_type(f.dataType) for f in rows.schema.fields}
     conformed = conform_landing_rows(rows)
     m = manifest_columns(manifest)
     plan = load_plan(m, order or ["FILE_NAME"], load_ts,
                      files=conformed.select(F.col(SOURCE_FILE).alias("FILE_NAME")).distinct())
     plan = plan.cache()
-    loaded = file_schemas(conformed, m.join(plan.select("FILE_NAME"), "FILE_NAME", "left_semi"))
+    loaded = file_schemas(row_types, m.join(plan.select("FILE_NAME"), "FILE_NAME", "left_semi"))
     report.files = len(loaded)
     if report.files == 0:
         plan.unpersist()
@@ -397,16 +398,18 @@ def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     name, arrival from the modification time and the columns each file has."""
     from cabflow.sources.landing import _list_parquet_files
     files = _list_parquet_files(spark, landing_dir)
-    cols = {p: [f.name for f in spark.read.parquet(p).schema.fields] for p, _ in files}
+    fields = {p: spark.read.parquet(p).schema.fields for p, _ in files}
     rows = [(p.rsplit("/", 1)[-1], dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None),
-             cols[p]) for p, ms in files]
-    m = spark.createDataFrame(rows, "FILE_NAME string, ARRIVED_AT timestamp_ntz, COLUMNS array<string>")
+             [f.name for f in fields[p]], [widened_type(f.dataType) for f in fields[p]]) for p, ms in files]
+    m = spark.createDataFrame(rows, "FILE_NAME string, ARRIVED_AT timestamp_ntz, COLUMNS array<string>, "
+                                    "TYPES array<string>")
     return m.select(
         "FILE_NAME",
         F.regexp_extract("FILE_NAME", r"(\d{4}-\d{2})", 1).alias("YEAR_MONTH"),
         F.coalesce(F.regexp_extract("FILE_NAME", r"_v(\d+)\.", 1).cast("int"), F.lit(1)).alias("VERSION"),
         "ARRIVED_AT",
         "COLUMNS",
+        "TYPES",
     )
 
 

@@ -129,14 +129,14 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame
                                  "re-export it with microsecond precision") from e
             raise
         groups.setdefault(sch.json(), []).append(p)
-        schemas[p] = [f.name for f in sch.fields]
+        schemas[p] = ([f.name for f in sch.fields], [widened_type(f.dataType) for f in sch.fields])
     rows = None
     for _, group in sorted(groups.items()):
         part = conform_landing_rows(_read_files(spark, group))
         rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
     carried = spark.createDataFrame(
-        [(p.rsplit("/", 1)[-1], cols) for p, cols in schemas.items()],
-        "FILE_NAME string, COLUMNS array<string>",
+        [(p.rsplit("/", 1)[-1], cols, types) for p, (cols, types) in schemas.items()],
+        "FILE_NAME string, COLUMNS array<string>, TYPES array<string>",
     )
     return rows, carried
 
@@ -150,17 +150,23 @@ def read_landing_dir(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     if not files:
         empty = spark.createDataFrame([], f"{SOURCE_FILE} string, {FILE_ROW} bigint, "
                                       + ", ".join(f"{n} {t}" for n, t in RAW_SCHEMA))
-        return empty, spark.createDataFrame([], "FILE_NAME string, COLUMNS array<string>")
+        return empty, spark.createDataFrame([], "FILE_NAME string, COLUMNS array<string>, TYPES array<string>")
     return read_landing_files(spark, files)
 
 
 def manifest_columns(manifest: DataFrame) -> DataFrame:
-    """Normalize a manifest to FILE_NAME, YEAR_MONTH, VERSION, ARRIVED_AT, COLUMNS."""
+    """Normalize a manifest to FILE_NAME, YEAR_MONTH, VERSION, ARRIVED_AT, COLUMNS, TYPES.
+
+    TYPES, the widened type of each carried column, is NULL when the
+    manifest does not record it (the rows' own types are used then).
+    """
     have = {c.upper(): c for c in manifest.columns}
+    types = F.col(have["TYPES"]) if "TYPES" in have else F.lit(None).cast("array<string>")
     return manifest.select(
         F.col(have["FILE_NAME"]).alias("FILE_NAME"),
         F.col(have["YEAR_MONTH"]).alias("YEAR_MONTH"),
         F.col(have["VERSION"]).cast("int").alias("VERSION"),
         F.col(have["ARRIVED_AT"]).cast("timestamp_ntz").alias("ARRIVED_AT"),
         F.col(have["COLUMNS"]).alias("COLUMNS"),
+        types.alias("TYPES"),
     )

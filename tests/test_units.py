@@ -262,3 +262,65 @@ def test_load_report_counts_repeats_and_new_columns(spark):
     assert sum(report.removed_by_file.values()) == rows.count() - kept.count()
     assert report.files == 29 and [c for c, _, _ in report.added_columns] == ["CBD_CONGESTION_FEE"]
     assert report.added_columns[0][2] == "trips_2025-01_p000_v1.parquet" and report.type_conflicts == []
+
+
+def _landing_folder(spark, tmp_path, files):
+    """Write made-up landing files: name -> DataFrame with landing column names."""
+    landing = tmp_path / "landing"
+    landing.mkdir(exist_ok=True)
+    for name, df in files.items():
+        out = tmp_path / ("w-" + name)
+        df.coalesce(1).write.parquet(str(out))
+        part = next(p for p in out.iterdir() if p.name.endswith(".parquet"))
+        part.rename(landing / name)
+    return str(landing)
+
+
+def _landing_rows(spark, **change):
+    base = spark.createDataFrame([_row(1, **change)], SCHEMA).drop("case_id", "INGESTION_TS", "CBD_CONGESTION_FEE")
+    return base.toDF(*[c.lower() for c in base.columns])
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_reloading_files_changes_only_null_key_rows(spark, tmp_path, null_safe):
+    from cabflow.plans.ingest import create_raw_table, ingest_dir, read_raw_table
+    keyed = _landing_rows(spark)
+    loose = _landing_rows(spark, PASSENGER_COUNT=None)
+    landing = _landing_folder(spark, tmp_path, {"trips_2024-01_p000_v1.parquet": keyed.unionByName(loose)})
+    table = str(tmp_path / "raw")
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).drop("case_id"))
+    ingest_dir(spark, landing, table, at=D(2026, 1, 1), null_safe=null_safe)
+    first = read_raw_table(spark, table).count()
+    ingest_dir(spark, landing, table, at=D(2026, 1, 2), null_safe=null_safe)
+    second = read_raw_table(spark, table)
+    assert first == 2
+    if null_safe:
+        assert second.count() == 2
+    else:
+        assert second.count() == 3
+        assert second.where(F.col("PASSENGER_COUNT").isNull()).count() == 2
+
+
+def test_type_conflict_is_reported_and_table_type_kept(spark, tmp_path):
+    from cabflow.plans.ingest import create_raw_table, ingest_dir, read_raw_table
+    rows = _landing_rows(spark).withColumn("passenger_count", F.lit(1.0))
+    landing = _landing_folder(spark, tmp_path, {"trips_2024-01_p000_v1.parquet": rows})
+    table = str(tmp_path / "raw")
+    create_raw_table(spark, table, spark.createDataFrame([], SCHEMA).drop("case_id"))
+    report = ingest_dir(spark, landing, table, at=D(2026, 1, 1))
+    assert report.type_conflicts == [("trips_2024-01_p000_v1.parquet", "PASSENGER_COUNT", "bigint", "double")]
+    out = read_raw_table(spark, table)
+    assert dict(out.dtypes)["PASSENGER_COUNT"] == "bigint" and out.first().PASSENGER_COUNT == 1
+
+
+def test_nanosecond_times_fail_clearly(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from cabflow.sources.landing import read_landing_dir
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t = pa.table({"tpep_pickup_datetime": pa.array([0], type=pa.timestamp("ns")), "VendorID": [1]})
+    pq.write_table(t, landing / "trips_2024-01_p000_v1.parquet")
+    with pytest.raises(ValueError, match="nanosecond"):
+        rows, _ = read_landing_dir(spark, str(landing))
+        rows.collect()
