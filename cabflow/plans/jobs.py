@@ -33,10 +33,16 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.clean_trips(raw_table(spark, tables_dir))
 
 
+def as_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a model as its own table in a fresh warehouse folder and return it read back."""
+    from cabflow.sources.tables import materialize
+    return materialize(df, S.run_dir(spark, name), layer, name)
+
+
 # --- staging ---------------------------------------------------------------
 
 def clean_trips_job(spark, tables_dir):
-    return staged(spark, tables_dir)
+    return as_table(spark, staged(spark, tables_dir), "staging", "clean_trips")
 
 
 def clean_trips_strict_job(spark, tables_dir):
@@ -52,7 +58,8 @@ def trip_metrics_job(spark, tables_dir):
 
 
 def quarantine_invalid_trips_job(spark, tables_dir):
-    return staging.quarantine_invalid_trips(raw_table(spark, tables_dir))
+    rejected = staging.quarantine_invalid_trips(raw_table(spark, tables_dir))
+    return as_table(spark, rejected, "audit", "quarantined_trips")
 
 
 def trip_surrogate_keys_job(spark, tables_dir):
@@ -63,23 +70,23 @@ def trip_surrogate_keys_job(spark, tables_dir):
 # --- star schema -----------------------------------------------------------
 
 def fact_trips_job(spark, tables_dir):
-    return star.fact_trips(staged(spark, tables_dir))
+    return as_table(spark, star.fact_trips(staged(spark, tables_dir)), "final", "fact_trips")
 
 
 def dim_date_job(spark, tables_dir):
-    return star.dim_date(staged(spark, tables_dir))
+    return as_table(spark, star.dim_date(staged(spark, tables_dir)), "final", "dim_date")
 
 
 def dim_location_job(spark, tables_dir):
-    return star.dim_location(staged(spark, tables_dir))
+    return as_table(spark, star.dim_location(staged(spark, tables_dir)), "final", "dim_location")
 
 
 def dim_payment_type_job(spark, tables_dir):
-    return star.dim_payment_type(spark)
+    return as_table(spark, star.dim_payment_type(spark), "final", "dim_payment_type")
 
 
 def dim_rate_code_job(spark, tables_dir):
-    return star.dim_rate_code(spark)
+    return as_table(spark, star.dim_rate_code(spark), "final", "dim_rate_code")
 
 
 def star_view_job(spark, tables_dir):
@@ -110,15 +117,15 @@ def trips_by_borough_job(spark, tables_dir):
 # --- marts -----------------------------------------------------------------
 
 def daily_summary_job(spark, tables_dir):
-    return marts.daily_summary(staged(spark, tables_dir))
+    return as_table(spark, marts.daily_summary(staged(spark, tables_dir)), "final", "daily_summary")
 
 
 def zone_analysis_job(spark, tables_dir):
-    return marts.zone_analysis(staged(spark, tables_dir))
+    return as_table(spark, marts.zone_analysis(staged(spark, tables_dir)), "final", "zone_analysis")
 
 
 def hourly_patterns_job(spark, tables_dir):
-    return marts.hourly_patterns(staged(spark, tables_dir))
+    return as_table(spark, marts.hourly_patterns(staged(spark, tables_dir)), "final", "hourly_patterns")
 
 
 def hour_of_day_profile_job(spark, tables_dir):
@@ -382,7 +389,8 @@ def audit_history_job(spark, tables_dir, at=staging.DEFAULT_AT):
 
 
 def staging_after_load_job(spark, tables_dir, at=staging.DEFAULT_AT):
-    return staging.clean_trips(ingest_landing_files_job(spark, tables_dir, at), at)
+    stg = staging.clean_trips(ingest_landing_files_job(spark, tables_dir, at), at)
+    return as_table(spark, stg, "staging", "clean_trips")
 
 
 def missing_months_job(spark, tables_dir, as_of=dt.datetime(2025, 6, 15)):
