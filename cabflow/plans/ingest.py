@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -199,8 +200,7 @@ def evolved_columns(spark: SparkSession, table_schema: list[tuple[str, str]], ro
 
 def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataFrame, *,
                order: list[str] | None = None, load_ts: Column | None = None, null_safe: bool = False,
-               audit_table: str | None = None, scratch: str | None = None,
-               report_removed: bool = True) -> LoadReport:
+               audit_table: str | None = None, report_removed: bool = True) -> LoadReport:
     """Load landing rows of the manifest's files into the raw table at ``table``.
 
     ``rows`` are landing rows (any case, ``source_file`` and ``file_row``
@@ -248,7 +248,8 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
         SOURCE_FILE, FILE_ROW, "_SEQ", "_LOAD_TS", "_CARRIES")
     folded = fold_upsert(target.select(*[c for c, _ in new_schema]), batches, BUSINESS_KEY, null_safe)
 
-    scratch = scratch or f"{table}.__load_scratch"
+    # A fresh scratch folder beside the table, made (and removed) by this load only.
+    scratch = f"{table}.__load_scratch-{uuid.uuid4().hex[:12]}"
     try:
         by_month_for_write(pickup_month_partition(folded)).write.mode("overwrite").partitionBy(
             PICKUP_MONTH_PARTITION).parquet(scratch + "/months")
