@@ -85,7 +85,7 @@ def fit_language(words: Counter) -> LanguageModel:
     """An interpolated Kneser-Ney model of ORDER characters from the counts of a language's words."""
     chars, ends = _windows(list(words))
     times = np.repeat(list(words.values()), [len(w) + 1 for w in words]).astype(float)
-    alphabet = len(np.unique(chars)) + 1
+    alphabet = len(np.unique(chars))  # without the start mark, with one for all unseen characters
     keys, first, inverse = np.unique(_grams(chars, ends, ORDER), return_index=True, return_inverse=True)
     levels = [(ORDER, keys, ends[first], np.bincount(inverse, times))]
     for order in range(ORDER - 1, 0, -1):
@@ -111,7 +111,9 @@ def fit_language(words: Counter) -> LanguageModel:
 
 
 def _letters(text: str | None) -> list[str]:
-    return _LETTERS.findall(text.lower()) if text else []
+    """Lower-cased runs of letters; none where nothing but numeric signs such as ² is left."""
+    words = _LETTERS.findall(text.lower()) if text else []
+    return words if any(c.isalpha() for w in words for c in w) else []
 
 
 def _fit_group(group: pd.DataFrame, margin: float) -> LanguageModel:
@@ -130,12 +132,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500, margin: float =
     when it costs over `margin` nats a character more than the dearest of them.
     Rows without text, letters or lang teach nothing.
     """
-    sample = labelled_sample(labelled.where("text is not null and lang is not null").select("text", "lang"), "lang", per_language)
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
+    sample = labelled_sample(known, "lang", per_language)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        known = group[[bool(_letters(t)) for t in group["text"]]]
-        models = [pickle.dumps(_fit_group(known, margin))] if len(known) else []
-        return pd.DataFrame({"lang": group["lang"].tolist()[: len(models)], "model": models})
+        return pd.DataFrame({"lang": group["lang"][:1], "model": [pickle.dumps(_fit_group(group, margin))]})
 
     return {r.lang: pickle.loads(r.model) for r in sample.groupBy("lang").applyInPandas(fit, "lang string, model binary").collect()}
 
