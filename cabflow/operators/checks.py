@@ -3,7 +3,7 @@
 A check selects violations and passes when there are none.  All row-level
 checks of one table are fused into a single aggregate, so a table is read
 once however many checks it has; uniqueness checks add one grouped pass
-each, and quantile checks a few counting passes.  Results share one shape:
+each, and quantile checks one too.  Results share one shape:
 
     table_name, check_name, column_name, severity, failures, observed, status
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import ntz_lit
-from cabflow.operators.quantiles import exact_quantile
+from cabflow.operators.quantiles import quantile_row
 
 RESULT_SCHEMA = (
     "table_name string, check_name string, column_name string, severity string, "
@@ -165,7 +165,6 @@ def _bounded_flag(value: Column, lo, hi) -> Column:
 
 def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     """Run ``checks`` on one table and return one result row per check."""
-    spark = df.sparkSession
     dtypes = dict(df.dtypes)
     fused: list[tuple[Check, Column, Column]] = []
     parts: list[DataFrame] = []
@@ -195,10 +194,8 @@ def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFram
             parts.append(repeated.agg(n.alias("f")).select(
                 F.explode(F.array(_row(table, ch, F.col("f"), F.lit(None)))).alias("r")))
         elif ch.kind == "quantile":
-            observed = exact_quantile(df, ch.columns[0], ch.q)
-            fail = 1 if observed is None or not (ch.lo <= observed <= ch.hi) else 0
-            parts.append(spark.range(1).select(F.explode(F.array(
-                _row(table, ch, F.lit(fail), F.lit(observed).cast("double")))).alias("r")))
+            outside = F.when(~F.col("observed").between(ch.lo, ch.hi), 1).otherwise(0)
+            parts.append(quantile_row(df, ch.columns[0], ch.q).select(_row(table, ch, outside, F.col("observed")).alias("r")))
         else:
             raise ValueError(f"unknown check kind {ch.kind!r}")
     if fused:

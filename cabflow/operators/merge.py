@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.dedupe import keep_first
-from cabflow.operators.joins import checked_broadcast
 from cabflow.sources.landing import FILE_ROW, SOURCE_FILE
 from cabflow.sources.raw import AUDIT_KEY, BUSINESS_KEY, INGESTION_TS
 
@@ -66,7 +65,7 @@ def prepare_batches(rows: DataFrame, plan: DataFrame, keys: list[str] = BUSINESS
     broadcast after a size check.
     """
     kept = keep_first(rows, keys, [SOURCE_FILE], FILE_ROW)
-    p = checked_broadcast(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE), SEQ, LOAD_TS, CARRIES))
+    p = plan.select(F.col("FILE_NAME").alias(SOURCE_FILE), SEQ, LOAD_TS, CARRIES)
     return kept.join(p, SOURCE_FILE, "inner")
 
 

@@ -1,81 +1,30 @@
-"""Exact, linearly interpolated quantiles without gathering a column.
-
-Spark's exact ``percentile`` keeps every value of a group in one buffer,
-which for a global quantile means one task holds the whole column.  Here
-the k-th smallest value is found by narrowing: a mergeable sketch
-(``percentile_approx``, rank error at most m / accuracy) brackets rank k,
-one counting pass checks the bracket, and the search continues inside it.
-Each pass is a distributed scan; the driver only sees counts and, at the
-end, a histogram of at most ``max_hist`` distinct values.
-"""
+"""Exact, linearly interpolated quantiles from one count per distinct value."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
-def _kth_from_histogram(sub: DataFrame, k: int, max_hist: int) -> float:
-    hist = sub.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    rows = hist.orderBy("v").limit(max_hist + 1).collect()
-    if len(rows) > max_hist:
-        raise RuntimeError("quantile search did not narrow to a small histogram")
-    seen = 0
-    for r in rows:
-        seen += r["c"]
-        if k < seen:
-            return float(r["v"])
-    raise RuntimeError("rank outside the histogram")
-
-
-def kth_smallest(values: DataFrame, k: int, n: int, accuracy: int = 10_000, max_hist: int = 100_000) -> float:
-    """The k-th smallest (0-based) of a one-column frame ``v`` of n non-NULL values."""
-    sub, m = values, n
-    widen = 1
-    for _ in range(64):
-        if m <= max_hist:
-            return _kth_from_histogram(sub, k, max_hist)
-        err = widen * (math.ceil(m / accuracy) + 1)
-        fl = max(0, k - err) / m
-        fh = min(m - 1, k + err) / m
-        lo_v, hi_v = sub.agg(F.percentile_approx("v", [fl, fh], accuracy).alias("p")).first()["p"]
-        counts = sub.agg(
-            F.count_if(F.col("v") < lo_v).alias("below"),
-            F.count_if(F.col("v").between(lo_v, hi_v)).alias("band"),
-        ).first()
-        below, band = counts["below"], counts["band"]
-        if not (below <= k < below + band):
-            widen *= 4
-            continue
-        if band == m:
-            # No progress: the bracket is one run of repeated values.
-            return _kth_from_histogram(sub.where(F.col("v").between(lo_v, hi_v)), k, max_hist)
-        sub = sub.where(F.col("v").between(lo_v, hi_v))
-        k -= below
-        m = band
-        widen = 1
-    raise RuntimeError("quantile search did not converge")
-
-
-def exact_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000,
-                   max_hist: int = 100_000) -> float | None:
-    """The q quantile of the non-NULL values of ``column``.
+def quantile_row(df: DataFrame, column: str, q: float) -> DataFrame:
+    """One row with the q quantile of the non-NULL values of ``column`` as ``observed``.
 
     Interpolates linearly between the order statistics around position
     q * (n - 1), counted from 0 (for 1, 2 and 100 the 0.99 quantile is
-    98.04).  NULL (None) when there are no values.
+    98.04).  NULL when there are no values.  The table is read once; what is
+    ordered are its distinct values, of which a measured column with two
+    decimals has few.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    lo = int(math.floor(pos))
-    frac = pos - lo
-    a = kth_smallest(values, lo, n, accuracy, max_hist)
-    if frac == 0 or lo + 1 >= n:
-        return a
-    b = kth_smallest(values, lo + 1, n, accuracy, max_hist)
-    return a + frac * (b - a)
+    counts = df.select(F.col(column).cast("double").alias("v")).where("v is not null").groupBy("v").agg(F.count("*").alias("c"))
+    upto = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    position = F.lit(q) * (F.sum("c").over(Window.partitionBy()) - 1)
+    ranked = counts.select("v", upto.alias("upto"), position.alias("position"))
+    ends = ranked.agg(F.min(F.when(F.col("upto") > F.floor("position"), F.col("v"))).alias("low"),
+                      F.min(F.when(F.col("upto") > F.ceil("position"), F.col("v"))).alias("high"),
+                      F.max(F.col("position") - F.floor("position")).alias("part"))
+    return ends.select((F.col("low") + F.col("part") * (F.col("high") - F.col("low"))).alias("observed"))
+
+
+def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
+    return quantile_row(df, column, q).first()["observed"]

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.columns import ntz_lit, year_month_text
 from cabflow.operators.dedupe import removed_per_group
-from cabflow.operators.joins import checked_broadcast
 from cabflow.operators.merge import (
     BIRTH,
     audit_by_file,
@@ -125,18 +124,21 @@ def stats_path(table: str) -> str:
     return f"{table}__month_stats"
 
 
-def _write_month_stats(df: DataFrame, table: str) -> None:
+def _write_month_stats(df: DataFrame, table: str, overwrite: str = "dynamic") -> None:
     by_month_for_write(month_statistics(pickup_month_partition(df), PICKUP_MONTH_PARTITION)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(PICKUP_MONTH_PARTITION).parquet(stats_path(table))
+        "partitionOverwriteMode", overwrite).partitionBy(PICKUP_MONTH_PARTITION).parquet(stats_path(table))
 
 
 def create_raw_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Create the raw table from rows already in raw form (times as timestamps)."""
+    """Create the raw table from rows already in raw form (times as timestamps).
+
+    A table that is there already is replaced in full, with all its months.
+    """
     rows = with_wall_clock_times(rows)
-    by_month_for_write(pickup_month_partition(rows)).write.mode("overwrite").partitionBy(
-        PICKUP_MONTH_PARTITION).parquet(table)
+    by_month_for_write(pickup_month_partition(rows)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy(PICKUP_MONTH_PARTITION).parquet(table)
     write_table_schema(spark, table, [(c, t) for c, t in rows.dtypes])
-    _write_month_stats(read_raw_table(spark, table), table)
+    _write_month_stats(read_raw_table(spark, table), table, "static")
 
 
 # --- schema evolution --------------------------------------------------------
@@ -200,22 +202,21 @@ def evolved_columns(spark: SparkSession, table_schema: list[tuple[str, str]], ro
 
 def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataFrame, *,
                order: list[str] | None = None, load_ts: Column | None = None, null_safe: bool = False,
-               audit_table: str | None = None, report_removed: bool = True) -> LoadReport:
+               audit_table: str | None = None, audit_mode: str = "append") -> LoadReport:
     """Load landing rows of the manifest's files into the raw table at ``table``.
 
     ``rows`` are landing rows (any case, ``source_file`` and ``file_row``
     included); ``manifest`` has FILE_NAME, YEAR_MONTH, VERSION, ARRIVED_AT and
     COLUMNS.  Files load in ``order`` (default: file name).  Inserted rows
     get ``load_ts`` (default: the file's arrival) as INGESTION_TS.
-    ``report_removed`` counts the repeats each file's dedupe removed (one
-    extra grouped pass over the batch).
+    Every file of the manifest is loaded and audited, also one without rows.
+    ``audit_mode`` 'overwrite' lets a caller that replays a batch replace its audit.
     """
     report = LoadReport()
     row_types = {f.name.upper(): widened_type(f.dataType) for f in rows.schema.fields}
     conformed = conform_landing_rows(rows)
     m = manifest_columns(manifest)
-    plan = load_plan(m, order or ["FILE_NAME"], load_ts,
-                     files=conformed.select(F.col(SOURCE_FILE).alias("FILE_NAME")).distinct())
+    plan = load_plan(m, order or ["FILE_NAME"], load_ts)
     plan = plan.cache()
     loaded = file_schemas(row_types, m.join(plan.select("FILE_NAME"), "FILE_NAME", "left_semi"))
     report.files = len(loaded)
@@ -230,10 +231,9 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
         print(f"type conflict: {f} carries {c} as {ft}; the table keeps {tt}")
 
     batches = prepare_batches(conformed, plan)
-    if report_removed:
-        removed = removed_per_group(conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)),
-                                                   SOURCE_FILE, "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
-        report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
+    removed = removed_per_group(conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)),
+                                               SOURCE_FILE, "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
+    report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
 
     months = [r[0] for r in conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)), SOURCE_FILE,
                                            "left_semi").select(year_month_text(PICKUP)).distinct().collect()]
@@ -251,9 +251,10 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     # A fresh scratch folder beside the table, made (and removed) by this load only.
     scratch = f"{table}.__load_scratch-{uuid.uuid4().hex[:12]}"
     try:
-        by_month_for_write(pickup_month_partition(folded)).write.mode("overwrite").partitionBy(
+        monthly = pickup_month_partition(folded)
+        by_month_for_write(monthly).write.mode("overwrite").partitionBy(
             PICKUP_MONTH_PARTITION).parquet(scratch + "/months")
-        merged = spark.read.parquet(scratch + "/months")
+        merged = spark.read.schema(monthly.schema).parquet(scratch + "/months")  # a load without rows writes no file
         if audit_table:
             audit_by_file(merged, plan, baseline=_untouched_baseline(spark, table, months)).select(
                 "FILE_NAME", "timestamp", "total_rows", "duplicate_groups", "buffer_rows",
@@ -264,7 +265,7 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
         write_table_schema(spark, table, new_schema)
         _write_month_stats(merged.drop(BIRTH), table)
         if audit_table:
-            spark.read.parquet(scratch + "/audit").write.mode("append").parquet(audit_table)
+            spark.read.parquet(scratch + "/audit").write.mode(audit_mode).parquet(audit_table)
     except Exception as e:
         raise RuntimeError(f"loading {report.files} file(s) into {table} failed; the table is unchanged "
                            "unless the error came from the final publish") from e
@@ -311,8 +312,8 @@ def missing_months(manifest: DataFrame, as_of=dt.datetime(2025, 6, 15), start: s
         F.add_months(F.trunc(F.to_date(asof), "month"), -1))
     first = F.to_date(F.lit(start + "-01"))
     expected = m.sparkSession.range(1).select(
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("d")
-    ).where(F.col("d") <= last).select(F.date_format("d", "yyyy-MM").alias("year_month"))
+        F.explode(F.sequence(F.least(first, last), last, F.expr("INTERVAL 1 MONTH"))).alias("d")
+    ).where(F.col("d").between(first, last)).select(F.date_format("d", "yyyy-MM").alias("year_month"))
     present = m.where(F.col("ARRIVED_AT") <= asof).select(F.col("YEAR_MONTH").alias("year_month"))
     return expected.join(present, "year_month", "left_anti")
 
@@ -328,7 +329,7 @@ def late_arrivals(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     m = manifest_columns(manifest)
     m_ym = m.select(F.col("FILE_NAME").alias("_F"), F.col("YEAR_MONTH").alias("_YM"))
     r = rows.select(F.col(have[SOURCE_FILE]).alias("_F"), ym.alias("_P"))
-    counted = r.join(checked_broadcast(m_ym), "_F", "inner").groupBy("_F").agg(
+    counted = r.join(m_ym, "_F", "inner").groupBy("_F").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_P") < F.col("_YM")).alias("earlier_rows"),
         F.count_if(F.col("_P") > F.col("_YM")).alias("later_rows"),
@@ -355,7 +356,7 @@ def reissue_changes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         F.col("FILE_NAME").alias("V2"), F.regexp_replace("FILE_NAME", "_v2", "_v1").alias("V1"), "YEAR_MONTH")
     kept = keep_first(conform_landing_rows(rows), BUSINESS_KEY, [SOURCE_FILE], FILE_ROW)
     values = [c for c, _ in RAW_SCHEMA if c not in BUSINESS_KEY]
-    pairs = checked_broadcast(v2)
+    pairs = v2
     old = kept.join(pairs.select(F.col("V1").alias(SOURCE_FILE), "V2"), SOURCE_FILE).select(
         "V2", *BUSINESS_KEY, F.struct(*values).alias("_OLD"))
     new = kept.join(pairs.select(F.col("V2").alias(SOURCE_FILE)), SOURCE_FILE).select(

@@ -9,6 +9,7 @@ return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,24 @@ def as_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataF
     return materialize(df, S.run_dir(spark, name), layer, name)
 
 
+log = logging.getLogger(__name__)
+
+
+def tested_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a model, run its configured checks on what was stored, and return it read back.
+
+    The results are kept beside the table; checks that fail are logged and do
+    not stop the job.
+    """
+    from cabflow.sources.tables import materialize
+    root = S.run_dir(spark, name)
+    stored = materialize(df, root, layer, name)
+    results = materialize(C.run_table_checks(stored, name, quality.full_suite()[name]), root, "audit", f"{name}_checks")
+    for r in results.where("status != 'pass'").collect():
+        log.warning("%s: %s(%s) has %s failures (%s)", name, r.check_name, r.column_name, r.failures, r.status)
+    return stored
+
+
 # --- staging ---------------------------------------------------------------
 
 def clean_trips_job(spark, tables_dir):
@@ -70,15 +89,15 @@ def trip_surrogate_keys_job(spark, tables_dir):
 # --- star schema -----------------------------------------------------------
 
 def fact_trips_job(spark, tables_dir):
-    return as_table(spark, star.fact_trips(staged(spark, tables_dir)), "final", "fact_trips")
+    return tested_table(spark, star.fact_trips(staged(spark, tables_dir)), "final", "fact_trips")
 
 
 def dim_date_job(spark, tables_dir):
-    return as_table(spark, star.dim_date(staged(spark, tables_dir)), "final", "dim_date")
+    return tested_table(spark, star.dim_date(staged(spark, tables_dir)), "final", "dim_date")
 
 
 def dim_location_job(spark, tables_dir):
-    return as_table(spark, star.dim_location(staged(spark, tables_dir)), "final", "dim_location")
+    return tested_table(spark, star.dim_location(staged(spark, tables_dir)), "final", "dim_location")
 
 
 def dim_payment_type_job(spark, tables_dir):
@@ -89,12 +108,19 @@ def dim_rate_code_job(spark, tables_dir):
     return as_table(spark, star.dim_rate_code(spark), "final", "dim_rate_code")
 
 
+def _stored_star(spark, tables_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fact rows, and the date and zone dimensions as stored tables."""
+    stg = clean_trips_job(spark, tables_dir)
+    return (star.fact_trips(stg), as_table(spark, star.dim_date(stg), "final", "dim_date"),
+            as_table(spark, star.dim_location(stg), "final", "dim_location"))
+
+
 def star_view_job(spark, tables_dir):
-    return star.star_view_of_staging(staged(spark, tables_dir))
+    return star.star_view(*_stored_star(spark, tables_dir), star.dim_payment_type(spark), star.dim_rate_code(spark))
 
 
 def top_borough_months_job(spark, tables_dir):
-    return reports.top_borough_months_of_star(star.star_view_of_staging(staged(spark, tables_dir)))
+    return reports.top_borough_months(*_stored_star(spark, tables_dir))
 
 
 def zones_per_borough_job(spark, tables_dir):
@@ -102,7 +128,7 @@ def zones_per_borough_job(spark, tables_dir):
 
 
 def od_borough_flows_job(spark, tables_dir):
-    return reports.od_borough_flows(star_view_job(spark, tables_dir))
+    return reports.od_borough_flows(star.star_view_of_staging(staged(spark, tables_dir)))
 
 
 def tips_by_payment_job(spark, tables_dir):
@@ -117,15 +143,15 @@ def trips_by_borough_job(spark, tables_dir):
 # --- marts -----------------------------------------------------------------
 
 def daily_summary_job(spark, tables_dir):
-    return as_table(spark, marts.daily_summary(staged(spark, tables_dir)), "final", "daily_summary")
+    return tested_table(spark, marts.daily_summary(staged(spark, tables_dir)), "final", "daily_summary")
 
 
 def zone_analysis_job(spark, tables_dir):
-    return as_table(spark, marts.zone_analysis(staged(spark, tables_dir)), "final", "zone_analysis")
+    return tested_table(spark, marts.zone_analysis(staged(spark, tables_dir)), "final", "zone_analysis")
 
 
 def hourly_patterns_job(spark, tables_dir):
-    return as_table(spark, marts.hourly_patterns(staged(spark, tables_dir)), "final", "hourly_patterns")
+    return tested_table(spark, marts.hourly_patterns(staged(spark, tables_dir)), "final", "hourly_patterns")
 
 
 def hour_of_day_profile_job(spark, tables_dir):
@@ -324,16 +350,24 @@ def conform_landing_rows_job(spark, tables_dir):
 
 
 def dedupe_landing_files_job(spark, tables_dir):
+    from cabflow.operators.dedupe import removed_per_group
     from cabflow.plans.ingest import dedupe_landing
+    from cabflow.sources.landing import SOURCE_FILE, conform_landing_rows
+    from cabflow.sources.raw import BUSINESS_KEY
     rows, _ = _landing(spark, tables_dir)
+    for r in removed_per_group(conform_landing_rows(rows), BUSINESS_KEY, [SOURCE_FILE]).collect():
+        log.info("%s: %s repeated rows removed", r[SOURCE_FILE], r["removed_rows"])
     return dedupe_landing(rows)
 
 
 def evolve_raw_schema_job(spark, tables_dir):
-    from cabflow.plans.ingest import evolved_columns
-    from cabflow.sources.landing import conform_landing_rows
+    from cabflow.plans.ingest import evolve_schema, evolved_columns, file_schemas
+    from cabflow.sources.landing import conform_landing_rows, manifest_columns, widened_type
     rows, manifest = _landing(spark, tables_dir)
     raw = raw_table(spark, tables_dir)
+    types = {f.name.upper(): widened_type(f.dataType) for f in rows.schema}
+    for file, column, kept, own in evolve_schema(list(raw.dtypes), file_schemas(types, manifest_columns(manifest)))[2]:
+        log.warning("type conflict: %s carries %s as %s; the table keeps %s", file, column, own, kept)
     return evolved_columns(spark, list(raw.dtypes), conform_landing_rows(rows), manifest)
 
 
@@ -453,19 +487,14 @@ def snapshot_history(spark, tables_dir) -> DataFrame:
     plan = load_plan(manifest_columns(manifest), ARRIVAL_ORDER)
     first = plan.where(F.col(SEQ) == 1).select("ARRIVED_AT").first()
     base = _raw_rows_for_table(spark, tables_dir)
-    if first is None:
-        return spark.createDataFrame([], _snapshot_schema(spark))
+    if first is None:  # no run yet: an empty history
+        base, first = base.limit(0), {"ARRIVED_AT": staging.DEFAULT_AT}
     history = scd2_replay(base, prepare_batches(conform_landing_rows(rows), plan), first["ARRIVED_AT"])
     path = S.run_dir(spark, "snapshot") + "/scd_clean_trips"
     history.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _snapshot_schema(spark):
-    from cabflow.operators.history import SNAPSHOT_COLUMNS
-    return ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS)
-
-
 def snapshot_trips_job(spark, tables_dir):
     return snapshot_history(spark, tables_dir)
 
@@ -505,6 +534,26 @@ def run_quality_suite_job(spark, tables_dir, at=staging.DEFAULT_AT):
     return run_quality_suite(spark, built.tables, root, at)
 
 
+WAREHOUSE_QUESTION = """
+SELECT d.year, d.quarter, z.borough, p.payment_type_label, count(*) AS total_trips,
+       round(round(sum(f.total_amount), 8), 2) AS total_revenue, round(round(sum(f.tip_amount), 8), 2) AS total_tips
+FROM fact_trips f
+LEFT JOIN dim_date d ON f.date_fk = d.date_id
+LEFT JOIN dim_location z ON f.pu_location_fk = z.location_id
+LEFT JOIN dim_payment_type p ON f.payment_type_fk = p.payment_type_id
+GROUP BY ALL
+"""
+
+
+def query_warehouse_job(spark, tables_dir, sql: str = WAREHOUSE_QUESTION, at=staging.DEFAULT_AT):
+    """The answer to ``sql`` over the nine stored models; by default takings by quarter, borough and payment type."""
+    from cabflow.plans.warehouse import build_models
+    from cabflow.sources.tables import query_tables
+    root = S.run_dir(spark, "warehouse")
+    build_models(spark, raw_table(spark, tables_dir), root, at)
+    return query_tables(spark, root, sql)
+
+
 # --- planning ------------------------------------------------------------------
 
 def demand_forecast_job(spark, tables_dir, weeks: int = 4):

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import (
+    borough_of,
     day_name3,
     day_of_week0,
     month_name3,
     r2,
     year_month_text,
 )
-from cabflow.operators.joins import checked_broadcast
 from cabflow.sources.raw import AUDIT_KEY, INGESTION_TS, PICKUP
 
 
@@ -27,8 +27,8 @@ def top_borough_months(fact: DataFrame, dates: DataFrame, zones: DataFrame, n: i
     The same month of different years is pooled.  Ties go to the smaller
     borough, then month name.
     """
-    d = checked_broadcast(dates.select(F.col("date_id").alias("date_fk"), "month_name"))
-    z = checked_broadcast(zones.select(F.col("location_id").alias("pu_location_fk"), "borough"))
+    d = dates.select(F.col("date_id").alias("date_fk"), "month_name")
+    z = zones.select(F.col("location_id").alias("pu_location_fk"), "borough")
     agg = (
         fact.join(d, "date_fk", "inner").join(z, "pu_location_fk", "inner")
         .groupBy("borough", "month_name")
@@ -37,14 +37,6 @@ def top_borough_months(fact: DataFrame, dates: DataFrame, zones: DataFrame, n: i
     return agg.orderBy(F.desc("revenue_total"), "borough", "month_name").limit(n)
 
 
-def top_borough_months_of_star(star_rows: DataFrame, n: int = 10) -> DataFrame:
-    """:func:`top_borough_months` over a star view whose labels are all present."""
-    agg = star_rows.select("pu_borough", month_name3("date_fk").alias("month_name"), "total_amount").groupBy(
-        F.col("pu_borough").alias("borough"), "month_name").agg(
-        r2(F.sum("total_amount")).alias("revenue_total"), F.count(F.lit(1)).alias("trip_count"))
-    return agg.orderBy(F.desc("revenue_total"), "borough", "month_name").limit(n)
-
-
 def trips_by_borough_of_star(star_rows: DataFrame) -> DataFrame:
     """:func:`trips_by_borough` over a star view."""
     agg = star_rows.groupBy(F.col("pu_borough").alias("borough")).agg(F.count(F.lit(1)).alias("total_trips"))
@@ -138,7 +130,7 @@ def tips_by_payment(fact: DataFrame, payments: DataFrame, bounded: bool = False)
         r2(F.avg("tip_pct")).alias("avg_tip_pct"),
     )
     p = payments.select(F.col("payment_type_id").alias("payment_type_fk"), "payment_type_label")
-    p = F.broadcast(p) if bounded else checked_broadcast(p)
+    p = F.broadcast(p) if bounded else p
     return agg.join(p, "payment_type_fk", "left").select(
         "payment_type_fk", "payment_type_label", "trip_count", "avg_tip_amount", "avg_tip_pct")
 
@@ -182,7 +174,7 @@ def speed_by_period(metrics: DataFrame) -> DataFrame:
 def trips_by_borough(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup borough with its share; unmatched zones count under NULL."""
     per_zone = fact.groupBy(F.col("pu_location_fk")).agg(F.count(F.lit(1)).alias("n"))
-    z = checked_broadcast(zones.select(F.col("location_id").alias("pu_location_fk"), "borough"))
+    z = zones.select(F.col("location_id").alias("pu_location_fk"), "borough")
     agg = per_zone.join(z, "pu_location_fk", "left").groupBy("borough").agg(
         F.sum("n").cast("bigint").alias("total_trips"))
     return agg.select(
@@ -283,10 +275,32 @@ def approx_distance_quantiles(stg: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
     return out.select(F.col("p.q").alias("q"), F.col("p.distance").cast("double").alias("distance"))
 
 
-def approx_distinct_routes_per_day(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct pickup-to-dropoff pairs per date from a HyperLogLog++ sketch."""
+def approx_distinct_routes_per_day(stg: DataFrame) -> DataFrame:
+    """Distinct pickup-to-dropoff pairs per date.
+
+    Counted exactly: a day has at most as many pairs as there are pairs of
+    zones, and a sketch could not promise the right number on quiet days.
+    """
     route = F.struct("pu_location_id", "do_location_id")
-    return stg.groupBy("trip_date").agg(F.approx_count_distinct(route, rsd).cast("bigint").alias("approx_routes"))
+    return stg.groupBy("trip_date").agg(F.count_distinct(route).alias("approx_routes"))
+
+
+def staging_month_rollup(stg: DataFrame) -> DataFrame:
+    """Staging totals per calendar month of the pickup date and pickup borough."""
+    return stg.groupBy(F.trunc("trip_date", "month").alias("month_start"), borough_of("pu_location_id").alias("borough")).agg(
+        F.count("*").alias("total_trips"), r2(F.sum("total_amount")).alias("total_revenue"),
+        r2(F.avg("trip_distance")).alias("avg_distance"), r2(F.avg("tip_pct")).alias("avg_tip_pct"),
+        r2(F.avg("trip_duration_min")).alias("avg_duration_min"))
+
+
+def disagreeing_months(rollup: DataFrame, daily: DataFrame) -> DataFrame:
+    """Months whose trips or revenue (beyond rounding) differ between the rollup and a daily mart."""
+    month = lambda df, start, name: df.groupBy(start.alias("month_start")).agg(
+        F.sum("total_trips").alias(f"{name}_trips"), F.sum("total_revenue").alias(f"{name}_revenue"))
+    both = month(rollup, F.col("month_start"), "rollup").join(
+        month(daily, F.trunc("trip_date", "month"), "daily"), "month_start", "full")
+    close = F.abs(F.col("rollup_revenue") - F.col("daily_revenue")) <= 0.5
+    return both.where(~F.coalesce((F.col("rollup_trips") == F.col("daily_trips")) & close, F.lit(False)))
 
 
 def heavy_pickup_zones(stg: DataFrame, share: float = 0.01) -> DataFrame:

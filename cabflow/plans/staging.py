@@ -30,6 +30,7 @@ from cabflow.sources.raw import DROPOFF, PICKUP, with_wall_clock_times
 DEFAULT_AT = dt.datetime(2026, 6, 1)
 WINDOW_START = dt.date(2024, 1, 1)
 WINDOW_END = dt.date(2025, 11, 30)
+WINDOW = (WINDOW_START, WINDOW_END)
 
 STAGING_COLUMNS = [
     "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_duration_min", "trip_distance",

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import checked_broadcast
 from cabflow.functions.columns import (
     borough_of,
     day_name3,
@@ -138,16 +137,16 @@ def star_view(fact: DataFrame, dates: DataFrame, zones: DataFrame, payments: Dat
     size checks out are broadcast, so the fact is read once and never
     shuffled; an oversized one falls back to a shuffle join.
     """
-    d = checked_broadcast(dates.select(F.col("date_id").alias("date_fk"), "day_name", "is_weekend"))
-    zones = checked_broadcast(zones)
+    d = dates.select(F.col("date_id").alias("date_fk"), "day_name", "is_weekend")
+    zones = zones
     pu = zones.select(F.col("location_id").alias("pu_location_fk"),
                       F.col("zone_name").alias("pu_zone_name"),
                       F.col("borough").alias("pu_borough"))
     do = zones.select(F.col("location_id").alias("do_location_fk"),
                       F.col("zone_name").alias("do_zone_name"),
                       F.col("borough").alias("do_borough"))
-    p = checked_broadcast(payments.select(F.col("payment_type_id").alias("payment_type_fk"), "payment_type_label"))
-    r = checked_broadcast(rates.select(F.col("ratecode_id").alias("ratecode_fk"), "rate_description"))
+    p = payments.select(F.col("payment_type_id").alias("payment_type_fk"), "payment_type_label")
+    r = rates.select(F.col("ratecode_id").alias("ratecode_fk"), "rate_description")
     out = (
         fact.join(d, "date_fk", "left")
         .join(pu, "pu_location_fk", "left")

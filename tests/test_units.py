@@ -132,7 +132,7 @@ def test_ratio_quantile_and_row_count_checks(spark):
 def test_exact_quantile_matches_spark_percentile(spark):
     df = spark.range(0, 250_000).select(((F.col("id") * 7919) % 100_003 / 7.0).alias("v"))
     expected = df.agg(F.percentile("v", 0.99)).first()[0]
-    assert exact_quantile(df, "v", 0.99, max_hist=1000) == pytest.approx(expected)
+    assert exact_quantile(df, "v", 0.99) == pytest.approx(expected)
 
 
 def test_freshness_grades(spark):
