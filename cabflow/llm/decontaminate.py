@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +128,7 @@ def _match(batches: Iterator[pa.RecordBatch], automaton) -> Iterator[pa.RecordBa
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 100_000,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                       then: Callable | None = None) -> DataFrame:
     """(doc_id, text, n_words, spans, items): where windows of benchmark items occur in each document.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, with
@@ -139,35 +139,41 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     enough for one broadcast automaton; every document passes every block.
     Null and empty texts have no words; an item without words, or an empty
     benchmark, matches nothing; an item without item_id matches unnamed.
+
+    `then` may turn the batches of the result into others with its columns
+    in the same step, which spares a second pass through Python.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.encode("text", "UTF-8").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // (6 * block_words)) or 1
-    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         automaton = docs.sparkSession.sparkContext.broadcast(
             SuffixAutomaton([(r.item_id, bytes(r.text) if r.text else None) for r in rows], window))
-        found = found.mapInArrow(lambda it, a=automaton: _match(it, a), found.schema)
+        last = then if then and block == blocks - 1 else lambda it: it
+        found = found.mapInArrow(lambda it, a=automaton, last=last: last(_match(it, a)), found.schema)
         if blocks > 1:
             found = stored(found, "contamination")
     return found
 
 
-def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], least: int, most: float) -> Iterator[pa.RecordBatch]:
+    """Rows without their long spans; those that have more than the share `most` of their words in them go."""
     for batch in batches:
-        texts = []
-        for text, spans in zip(as_bytes(batch.column("text")), batch.column("spans").to_pylist()):
+        texts, kept = [], []
+        for text, n, spans in zip(as_bytes(batch.column("text")), batch.column("n_words").to_pylist(), batch.column("spans").to_pylist()):
             spans = [s for s in spans if s["end"] - s["start"] >= least]
-            if spans:
+            kept.append(sum(s["end"] - s["start"] for s in spans) <= most * n)
+            if spans and kept[-1]:
                 places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_TO_WORDS))]
                 edges = [0] + [x for s in spans for x in (places[s["start"]][0], places[s["end"] - 1][1])] + [len(text)]
                 text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            texts.append(text and text.decode())
+            texts.append(None if text is None else text.decode())
         at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["spans"])
+        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(pa.array(kept, pa.bool_()))
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, shortest_span: int = 1,
@@ -179,10 +185,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     words.  `docs` needs doc_id and text; its other columns pass unchanged,
     except that n_chars, if there, follows the new text.
     """
-    row = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    found = find_contamination(row, benchmark, window, id_col="row")
-    words = F.expr(f"aggregate(filter(spans, s -> s.end - s.start >= {int(shortest_span)}), 0, (n, s) -> n + s.end - s.start)")
-    kept = found.where(words <= max_coverage * F.col("n_words")).select("doc_id", "text", "spans")
-    cut = kept.mapInArrow(lambda it: _cut(it, shortest_span), kept.drop("spans").schema)
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+    cut = find_contamination(rows, benchmark, window, then=lambda it: _cut(it, shortest_span, max_coverage))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return cut.select(*[new[c].alias(c) if c in new else F.col("doc_id")[c].alias(c) for c in docs.columns])

@@ -20,7 +20,7 @@ from cabflow.llm.text import mix, small_batches
 ORDER = 5
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
-_CACHE = 300_000
+_CACHE = 200_000  # words remembered by a worker
 
 
 def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cabflow.llm.text import small_batches
 
-_CACHE = 400_000  # words remembered by a worker
+_CACHE = 300_000  # words remembered by a worker
 _LONG = 32
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile("\n| *[^ \n]+| +")

@@ -43,7 +43,7 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return mix(h)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Slices of at most `rows` rows, which bound the memory of one step."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
