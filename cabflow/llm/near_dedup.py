@@ -85,11 +85,13 @@ def neighbourhoods(signed: DataFrame, least: float) -> DataFrame:
     with a centre of its own, until no bucket holds two documents.  Each
     round makes one pair a member, never the pairs within a bucket.
     """
-    signatures = signed.select("id", "signature")
     left = signed.select("id", F.explode("buckets").alias("bucket"))
     left = left.join(left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
     left = stored(left, "buckets")
-    left = left.join(left.groupBy("id").agg(F.sum("n").alias("weight")), "id").select("bucket", "id", "weight")
+    weights = left.groupBy("id").agg(F.sum("n").alias("weight"))
+    # Only documents that share a bucket are ever compared, so the rounds join their signatures alone.
+    signatures = stored(signed.select("id", "signature").join(weights, "id"), "candidates")
+    left = left.join(signatures.select("id", "weight"), "id").select("bucket", "id", "weight")
     found = None
     while True:
         centre = left.groupBy("bucket").agg(
