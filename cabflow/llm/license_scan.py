@@ -10,33 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.license_templates import NOTICES, common_templates
 from cabflow.llm.text import _TO_WORDS, as_bytes, hashes, shingles, small_batches, words_of
 
-# Notices as they commonly stand in files and on pages.
-NOTICES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
-    ),
-    "MIT notice": "Released under the MIT License.",
-    "MIT permission": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so"
-    ),
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-}
+# Words that alone tell a licence from its variants, besides versions and other words with digits.
+_NAMES = (
+    "affero agpl alike apache artistic attribution boost bsd cc cddl commercial derivative derivatives derivs domain eclipse epl "
+    "general gfdl gpl isc lesser lgpl library mit modified mozilla mpl nc nd new noderivatives noderivs noncommercial original "
+    "revised sa sharealike sil simplified unlicense zero zlib"
+)
+_TELLING = re.compile(rf"(?<!\S)(?:\S*[0-9]\S*|{'|'.join(_NAMES.split())})(?!\S)".encode())
+# A longer template differs from its variants in more than a word.
+_NOTICE_WORDS = 100
+
+
+def telling(words: list[bytes]) -> set[bytes]:
+    """The words that name a licence, its variant or its version."""
+    return set(_TELLING.findall(b" ".join(words)))
 
 
 def winnow(grams: np.ndarray, window: int) -> np.ndarray:
@@ -47,8 +37,8 @@ def winnow(grams: np.ndarray, window: int) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
-def align(template: list[int], words: list[int], shift: int, band: int) -> tuple[int, int, int]:
-    """(matched words, start, end) of the best alignment of the template that stays within `band` of a diagonal.
+def align(template: list[int], words: list[int], shift: int, band: int) -> tuple[float, int, int, int]:
+    """(score, matched words, start, end) of the best alignment of the template that stays within `band` of a diagonal.
 
     A matched word counts 1, a replaced, added or missing one -0.5; word i of
     the template stands near place i + shift.
@@ -66,7 +56,7 @@ def align(template: list[int], words: list[int], shift: int, band: int) -> tuple
             if new[j][0] > best[0]:
                 best = (*new[j], j + 1)
         row = new
-    return best[1], best[2], best[3]
+    return best
 
 
 class TemplateIndex:
@@ -74,67 +64,94 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, bytes]], gram: int, window: int):
         self.gram, self.names = gram, [n for n, _ in templates]
-        self.words = [hashes(words_of(t)) for _, t in templates]
+        split = [words_of(t) for _, t in templates]
+        self.words = [hashes(w) for w in split]
+        self.telling = [telling(w) if len(w) <= _NOTICE_WORDS else None for w in split]
         found = [(h[p], k, p) for k, w in enumerate(self.words) for h in [shingles(w, gram)] for p in winnow(h, window)]
         found.sort(key=lambda f: f[0])
         self.keys = np.array([f[0] for f in found], np.uint64)
         self.owner, self.place = (np.array([f[c] for f in found], np.int64) for c in (1, 2))
 
-    def scan(self, words: np.ndarray, band: int, least: float) -> list[tuple[str, int, float, int, int]]:
-        """(template, matched words, coverage, start, end) of each notice, as places of words."""
+    def scan(self, text: list[bytes], words: np.ndarray, band: int, least: float) -> list[tuple[float, str, int, float, int, int]]:
+        """(score, template, matched words, coverage, start, end) of each match, as places of words; `words` are hashes of `text`."""
         grams = shingles(words, self.gram)
         low, high = np.searchsorted(self.keys, grams), np.searchsorted(self.keys, grams, "right")
         hits = {(int(self.owner[r]), int(at - self.place[r])) for at in np.flatnonzero(high > low) for r in range(low[at], high[at])}
-        out, done = [], {}
+        out, done = set(), {}
         for template, shift in sorted(hits):
             if shift <= done.get(template, -np.inf):
                 continue  # the alignment before this one has taken in its diagonal
-            done[template] = shift + band
-            own = self.words[template].tolist()
-            base = max(0, shift - band)
-            area = words[base : shift + band + len(own) + band].tolist()
-            matched, start, end = align(own, area, shift + band - base if shift < band else band, 2 * band)
-            found = (self.names[template], matched, matched / len(own), base + start, base + end)
-            if found[2] >= least and found not in out:
-                out.append(found)
-        return out
+            own, names = self.words[template], self.telling[template]
+            near = min(band, len(own) // 2)
+            base, stop = max(0, shift - near), shift + near + len(own) + near
+            if min(stop, len(words)) - base < least * len(own) or (names and not names <= telling(text[base:stop])):
+                continue
+            if len(own) > _NOTICE_WORDS and _in_reach(own, words, shift, 2 * near) < least * len(own):
+                continue
+            done[template] = shift + near
+            score, matched, start, end = align(own.tolist(), words[base:stop].tolist(), shift - base, 2 * near)
+            start, end = base + start, base + end
+            if matched >= least * len(own) and (names is None or names == telling(text[start:end])):
+                out.add((score, self.names[template], matched, matched / len(own), start, end))
+        return list(out)
+
+
+def _in_reach(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> int:
+    """How many words of the template stand within `band` of their place: no alignment matches more."""
+    reach = np.zeros(len(template), bool)
+    for by in range(shift - band, shift + band + 1):
+        low, high = max(0, -by), min(len(template), len(words) - by)
+        if low < high:
+            reach[low:high] |= template[low:high] == words[low + by : high + by]
+    return int(reach.sum())
+
+
+def best_apart(matches: list[tuple]) -> list[tuple]:
+    """Of matches that overlap, the one with the best score; in the order of the text."""
+    kept: list[tuple] = []
+    for match in sorted(matches, key=lambda m: (-m[0], -m[3], m[1], m[4])):
+        if all(match[5] <= k[4] or k[5] <= match[4] for k in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: m[4])
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram: int = 3, window: int = 2, band: int = 4,
                   least: float = 0.8, block_rows: int = 2000) -> DataFrame:
     """One row per notice found: doc_id, license, matched_words, coverage, start and end (characters), matched_text.
 
-    `templates` (license, text) defaults to common notices.  It is taken in
+    `templates` (license, text) defaults to `common_templates`.  It is taken in
     blocks of about `block_rows`, each of which makes one broadcast index.
     Any run of `gram + window - 1` words shared with a template makes it a
-    candidate; it counts where at least `least` of its words align in order.
-    A template without words matches nothing, as do null and empty texts.
+    candidate; it counts where at least `least` of its words align in order
+    and, in a notice, the words that name licence and version are the same.
+    Where matches overlap, the best-aligned one is the notice.  A template
+    without words matches nothing, as do null and empty texts.
     """
     spark = docs.sparkSession
     if templates is None:
-        templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+        templates = spark.createDataFrame(common_templates(), "license string, text string")
     templates = templates.where("text is not null").select(F.col("license").cast("string").alias("license"), "text").distinct()
     kind = docs.select("doc_id").schema.add("license", "string").add("matched_words", "long").add("coverage", "double")
     kind = kind.add("start", "long").add("end", "long").add("matched_text", "string")
-    blocks, found = max(1, -(-templates.count() // block_rows)), None
+    blocks, indexes = max(1, -(-templates.count() // block_rows)), []
     for block in range(blocks):
         rows = templates.where(F.pmod(F.xxhash64("license", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(TemplateIndex(
-            sorted((r.license or "", r.text.encode()) for r in rows if words_of(r.text.encode())), gram, window))
-        part = docs.select("doc_id", "text").mapInArrow(lambda it, i=index: _scan(it, i, band, least, kind.names), kind)
-        found = part if found is None else found.union(part)
-    return found
+        indexes.append(spark.sparkContext.broadcast(TemplateIndex(
+            sorted((r.license or "", r.text.encode()) for r in rows if words_of(r.text.encode())), gram, window)))
+    return docs.select("doc_id", "text").mapInArrow(lambda it: _scan(it, indexes, band, least, kind.names), kind)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], index, band: int, least: float, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], indexes: list, band: int, least: float, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows, out = [], []
         for k, text in enumerate(as_bytes(batch.column("text"))):
-            if not (words := words_of(text)) or not len(index.value.keys):
+            if not (words := words_of(text)):
                 continue
-            if matches := index.value.scan(hashes(words), band, least):
+            hashed = hashes(words)
+            matches = best_apart([m for i in indexes if len(i.value.keys) for m in i.value.scan(words, hashed, band, least)])
+            if matches:
                 places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_TO_WORDS))]
-            for name, matched, coverage, start, end in matches:
+            for _, name, matched, coverage, start, end in matches:
                 a, b = places[start][0], places[end - 1][1]
                 rows.append(k)
                 at = len(text[:a].decode())

@@ -218,3 +218,16 @@ def test_notices_are_found_with_small_changes(spark):
     assert all(texts[r.doc_id][r.start : r.end] == r.matched_text for r in rows)
     empty = spark.createDataFrame([("a", ""), ("b", None)], "license string, text string")
     assert license_scan.scan_licenses(table(spark, texts), empty).count() == 0
+
+
+def test_one_word_tells_licence_variants_apart(spark):
+    texts = ["Licensed under CC BY 4.0.", "This work is licensed under the GNU General Public License, version 2.",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+             license_scan.NOTICES["Apache-2.0 header"]]
+    found = [(r.doc_id, r.license) for r in license_scan.scan_licenses(table(spark, texts)).collect()]
+    assert not {(0, "CC-BY-NC-4.0 notice"), (1, "GPL-3.0 notice"), (2, "CC-BY-4.0 notice")} & set(found)
+    assert [name for i, name in found if i == 3] == ["Apache-2.0 header"]
+    variants = spark.createDataFrame([("long", "a b c d e f g h"), ("short", "b c d e f")], "license string, text string")
+    for rows in (1, 2000):  # templates in several blocks and in one
+        found = license_scan.scan_licenses(table(spark, ["x a b c d e f g h", "x b c d e f"]), variants, block_rows=rows).collect()
+        assert sorted((r.doc_id, r.license) for r in found) == [(0, "long"), (1, "short")]
