@@ -231,3 +231,18 @@ def test_one_word_tells_licence_variants_apart(spark):
     for rows in (1, 2000):  # templates in several blocks and in one
         found = license_scan.scan_licenses(table(spark, ["x a b c d e f g h", "x b c d e f"]), variants, block_rows=rows).collect()
         assert sorted((r.doc_id, r.license) for r in found) == [(0, "long"), (1, "short")]
+
+
+def test_common_licences_and_their_texts_are_known(spark):
+    expected = {
+        "All rights reserved.": "All rights reserved", "Released under the BSD License.": "BSD notice",
+        "Licensed under the 3-Clause BSD License": "BSD-3-Clause notice", "Released under the ISC License": "ISC notice",
+        "Distributed under the Mozilla Public License 2.0": "MPL-2.0 notice", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0 notice",
+        "under the terms of the GNU Lesser General Public License, version 2.1": "LGPL-2.1 notice",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 notice",
+        "Licensed under CC0 1.0": "CC0-1.0 notice", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0 tag",
+    }
+    whole = dict(license_scan.common_templates())
+    expected |= {f"Intro.\n{whole[name]}": name for name in ("Apache-2.0 text", "GPL-2.0 text", "GPL-3.0 text", "BSD-2-Clause text")}
+    rows = license_scan.scan_licenses(table(spark, list(expected))).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license) for r in rows] == list(enumerate(expected.values()))
