@@ -44,6 +44,14 @@ def prob_minhash(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_doc
     return winner.reshape(n_docs, slots)
 
 
+def _bands(signed: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band of each signature."""
+    keys = np.zeros((len(signed), bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
+    for k in range(rows):
+        keys = mix(keys * np.uint64(_STEP) + signed[:, k::rows])
+    return keys.view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         ids, digests, sets = [], [], []
@@ -55,16 +63,20 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int)
         if not ids:
             continue
         doc = np.repeat(np.arange(len(ids)), [len(e) for e, _ in sets])
-        weight = 1 + np.log(np.concatenate([n for _, n in sets]))
-        signed = prob_minhash(doc, np.concatenate([e for e, _ in sets]), weight, len(ids), bands * rows)
-        keys = np.zeros((len(ids), bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
-        for k in range(rows):
-            keys = mix(keys * np.uint64(_STEP) + signed[:, k::rows])
+        element, count = (np.concatenate(part) for part in zip(*sets))
+        signed = prob_minhash(doc, element, np.ones(len(doc)), len(ids), bands * rows)
+        buckets = list(_bands(signed, bands, rows))
+        # Where no run repeats, the weighted signature is the plain one.
+        if len(repeats := np.unique(doc[count > 1])):
+            own = np.isin(doc, repeats)
+            weighted = prob_minhash(np.searchsorted(repeats, doc[own]), element[own], 1 + np.log(count[own]), len(repeats), bands * rows)
+            for k, keys in zip(repeats, _bands(weighted, bands, rows)):
+                buckets[k] = np.union1d(buckets[k], keys)
         yield pa.RecordBatch.from_pydict({
             "id": pa.array(ids, pa.int64()),
             "digest": pa.array(digests, pa.binary()),
             "signature": pa.array([r.tobytes() for r in signed.astype(np.uint8)], pa.binary()),
-            "buckets": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+            "buckets": pa.array(buckets, pa.list_(pa.int64())),
         })
 
 
@@ -154,8 +166,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(doc_id, class_id, kept): documents linked by near-duplicate texts share the smallest doc_id.
 
     Two texts link when the Jaccard similarity of their runs of `width` words
-    is at least `least`.  Signatures weigh a run by 1 + ln(its count).  Texts
-    with equal words count once.  Candidates come from shared bands; each
+    is at least `least`.  Texts with equal words count once.  Candidates come
+    from shared bands of two signatures: one counts each run once, as the
+    comparison does, the other weighs it by 1 + ln(its count).  Each
     neighbourhood of candidates (signatures agreeing in over half of what
     `least` asks) is then compared in full, in blocks of `block` texts, so a
     large group spreads over many tasks and only the links of a spanning tree

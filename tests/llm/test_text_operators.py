@@ -246,3 +246,14 @@ def test_common_licences_and_their_texts_are_known(spark):
     expected |= {f"Intro.\n{whole[name]}": name for name in ("Apache-2.0 text", "GPL-2.0 text", "GPL-3.0 text", "BSD-2-Clause text")}
     rows = license_scan.scan_licenses(table(spark, list(expected))).orderBy("doc_id", "start").collect()
     assert [(r.doc_id, r.license) for r in rows] == list(enumerate(expected.values()))
+
+
+def test_copies_without_a_line_repeated_inside_are_near_duplicates(spark):
+    pick = random.Random(3)
+    made_up = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    texts = []
+    for _ in range(60):
+        body, line = made_up(200), made_up(30)
+        texts += [body, "\n".join([body] + [line] * 10)]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in range(len(texts))}
