@@ -66,15 +66,16 @@ def fit_quality(labelled: DataFrame, per_label: int = 5000, bits: int = 18) -> n
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["text", "quality"])
         rows = [features(t.encode(), bits) for t in group["text"]]
-        return pd.DataFrame({"weights": [fit_ftrl(rows, group["quality"].tolist(), bits).tobytes()]})
+        labels = group["quality"].tolist()
+        return pd.DataFrame({"weights": [fit_ftrl(rows, labels, bits).tobytes()], "zeros": [labels.count(0)], "ones": [labels.count(1)]})
 
-    fitted = sample.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(fit, "weights binary").collect()
+    fitted = sample.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(fit, "weights binary, zeros long, ones long").collect()
     if not fitted:
         return np.zeros(2**bits + 1, np.float32)
     weights = np.frombuffer(fitted[0].weights, np.float32).copy()
     share = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
-    taken = {k: min(n, per_label) for k, n in share.items()}
-    if len(share) == 2:
+    taken = {0: fitted[0].zeros, 1: fitted[0].ones}
+    if len(share) == 2 and all(taken.values()):
         weights[-1] += np.log(share[1] / taken[1]) - np.log(share[0] / taken[0])
     return weights
 

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About `per_label` rows of each label (all of them where there are fewer), picked by hash of the text."""
+    """(text, label) of about `per_label` rows of each label, or all of them where there are fewer.
+
+    Every text gets its share of the sample: of n copies, n times the label's
+    share are drawn, rounded up or down by hash of the text.
+    """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    hashed = rows.select("text", label, F.xxhash64("text").alias("hash"))
+    chance = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
+    drawn = hashed.groupBy(label, "hash").agg(F.count("*").alias("copies"))
+    drawn = drawn.select(label, "hash", F.floor(F.col("copies") * share + chance).cast("int").alias("drawn")).where("drawn > 0")
+    # Copies are combined before they are dealt out, so a common text does not fill a task.
+    texts = hashed.join(F.broadcast(drawn), [label, "hash"]).groupBy(label, "hash", "drawn").agg(F.max("text").alias("text"))
+    return texts.select("text", label, F.explode(F.sequence(F.lit(1), "drawn")).alias("copy")).select("text", label)

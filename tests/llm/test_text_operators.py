@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm import decontaminate, language_id, license_scan, line_dedup, near_dedup, quality, sentencepiece
+from cabflow.llm import decontaminate, language_id, license_scan, line_dedup, near_dedup, quality, sampling, sentencepiece
 from cabflow.llm.queries import piece_model
 
 DOCS = "doc_id long, text string, label string"
@@ -257,3 +257,11 @@ def test_copies_without_a_line_repeated_inside_are_near_duplicates(spark):
         texts += [body, "\n".join([body] + [line] * 10)]
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
     assert classes == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_samples_take_their_share_of_a_text_with_many_copies(spark):
+    texts = [f"copied {i % 4}" for i in range(1200)] + [f"single {i}" for i in range(1200)]
+    rows = spark.createDataFrame([(t, 1) for t in texts] + [("rare", 0)] * 3, "text string, quality int")
+    drawn = Counter((r.text, r.quality) for r in sampling.labelled_sample(rows, "quality", 240).collect())
+    assert all(30 <= drawn[f"copied {i}", 1] <= 31 for i in range(4)) and drawn["rare", 0] == 3
+    assert 200 <= sum(drawn.values()) <= 290
