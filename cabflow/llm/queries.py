@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (chat_format, decontaminate, embedding_dedup, language_id, license_scan, line_dedup, near_dedup, quality,
-                         sentencepiece, warc)
+from cabflow.llm import (chat_format, decontaminate, embedding_dedup, fill_in_middle, filter_audit, language_id, license_scan,
+                         line_dedup, near_dedup, quality, sentencepiece, warc)
 from cabflow.session import run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -97,3 +97,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its record reads after it was written to web archives."""
     index = warc.write_archives(_table(spark, tables_dir, "pages"), run_dir(spark, "archives"))
     return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # ASCII letters and digits stay (A-Z lower-cased), other ASCII becomes a space;
@@ -50,6 +51,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
             yield batch.slice(start, rows)
 
 
+def batches_by_size(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices whose column `text` holds about `size` bytes, or one row where that is longer."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+        for start, stop in zip(starts, starts[1:] + [batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
