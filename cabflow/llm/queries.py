@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import (chat_format, decontaminate, embedding_dedup, fill_in_middle, filter_audit, language_id, license_scan,
-                         line_dedup, near_dedup, quality, sentencepiece, warc)
+from cabflow.llm import (chat_format, decontaminate, embedding_dedup, fill_in_middle, filter_audit, language_id, language_model,
+                         license_scan, line_dedup, near_dedup, quality, sentencepiece, warc)
 from cabflow.session import run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -110,3 +110,10 @@ def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source, in every order."""
     return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a byte model learned from six sevenths of them."""
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), _fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
