@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,6 @@ from cabflow.llm.text import as_bytes, batches_by_size, hashes
 
 DEPTH = 5  # bytes of context
 _SHARED = 3  # bytes of context that all bytes counted in one subtree share
-_STEP = 1_000_000  # bytes looked at in one step
 _WORD = np.uint64(1 << 63)
 _HALF = np.log(0.5)
 
@@ -25,28 +26,25 @@ def _sequence(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().split()) + b"\n"
 
 
-def _bytes_in_context(sequences: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(keys, sequence): every byte with the DEPTH bytes before it, the nearest in the highest place."""
+def _bytes_in_context(sequences: list[bytes], step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(keys, sequence): every byte with the DEPTH bytes before it, the nearest in the highest place; `step` bytes at a time."""
     start = b"\n" * DEPTH
     data = np.frombuffer(start + start.join(sequences), np.uint8)
-    lengths = np.array([len(s) for s in sequences])
-    firsts = np.cumsum(lengths + DEPTH) - lengths
-    for low in range(DEPTH, len(data), _STEP):
-        part = data[low - DEPTH : low + _STEP].astype(np.uint64)
+    sizes = np.array([len(s) + DEPTH for s in sequences])
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    inside = np.ones(len(data), bool)
+    inside[(np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)] = False
+    for low in range(DEPTH, len(data), step):
+        part = data[low - DEPTH : low + step].astype(np.uint64)
         keys = part[DEPTH:].copy()
         for back in range(1, DEPTH + 1):
             keys |= part[DEPTH - back : len(part) - back] << np.uint64(8 * (DEPTH + 1 - back))
-        place = np.arange(low, low + len(keys))
-        owner = np.searchsorted(firsts + lengths, place, side="right")
-        own = place >= firsts[np.minimum(owner, len(firsts) - 1)]
-        yield keys[own], owner[own]
+        own = inside[low : low + step]
+        yield keys[own], owner[low : low + step][own]
 
 
-def _tokens(sequences: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, sequence) of all words and ends."""
-    words = [s.split() + [b"\n"] for s in sequences]
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return hashes([w for line in words for w in line]) | _WORD, owner
+def _token_keys(words: list[bytes]) -> np.ndarray:
+    return hashes(words) | _WORD
 
 
 def _distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +74,14 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     for batch in batches_by_size(batches):
         sequences = [_sequence(t) for t in as_bytes(batch.column("text"))]
         learned = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-        for keys, owner in [*_bytes_in_context(sequences), _tokens(sequences)]:
-            taught, counts = np.unique(keys[learned[owner]], return_counts=True)
-            other = np.unique(keys[~learned[owner]])
-            found += [(taught, counts), (other, np.zeros(len(other), np.int64))]
+        for known in (True, False):
+            some = [s for s, learn in zip(sequences, learned) if learn == known]
+            words = Counter(chain.from_iterable(map(bytes.split, some)))
+            words[b"\n"] = len(some)
+            found.append((_token_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)) * known))
+            for keys, _ in _bytes_in_context(some, 2_000_000) if some else ():
+                keys, counts = np.unique(keys, return_counts=True)
+                found.append((keys, counts * known))
         block = batch.column("place")[0].as_py() if block is None else block
         ids += batch.column("id").to_pylist()
         texts += sequences
@@ -220,31 +222,41 @@ def context_tree(grams: DataFrame) -> DataFrame:
     return parts.where("mixed is not null").select("key", "mixed").mapInArrow(finish, "key long, value double")
 
 
+def _summed(sequences: list[bytes], keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each text the sum over its bytes, the sum over its tokens, how many tokens there are, and how many have a value."""
+    score = np.zeros(len(sequences))
+    for own, owner in _bytes_in_context(sequences, 1 << 18):
+        # Sorted with the text in the low bits, each distinct key is looked up once.  A step holds under 2^16 texts.
+        first = owner[0]
+        own = np.sort(own << np.uint64(16) | (owner - first).astype(np.uint64))
+        owner, own = (own & np.uint64(65535)).astype(np.int64), own >> np.uint64(16)
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        logs = np.repeat(values[np.searchsorted(keys, own[starts])], np.diff(np.append(starts, len(own))))
+        sums = np.bincount(owner, logs)
+        score[first : first + len(sums)] += sums
+    words = [s.split() + [b"\n"] for s in sequences]
+    distinct = list(set(chain.from_iterable(words)))
+    value = dict(zip(distinct, values[np.searchsorted(keys, _token_keys(distinct))].tolist())).__getitem__
+    counts = np.array([len(w) for w in words])
+    logs = np.fromiter(map(value, chain.from_iterable(words)), float, counts.sum())
+    ends = np.cumsum(counts) - counts
+    return score, np.add.reduceat(logs, ends), counts, np.add.reduceat((logs > 0).astype(np.int64), ends)
+
+
 def _scored(texts: pa.Table, found: pa.Table, total: int, distinct: int) -> pa.Table:
-    """Sums the values of each text's bytes and tokens."""
+    """The sums of all texts of a block, with the values of all its keys at hand."""
     keys = found.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, values = keys[order], found.column("value").to_numpy()[order]
-    ids = texts.column("ids")[0].as_py()
     data = pa.Codec("zstd").decompress(texts.column("texts")[0].as_py(), decompressed_size=texts.column("n")[0].as_py(), asbytes=True)
     sequences = [s + b"\n" for s in data[:-1].split(b"\n")]
     n_bytes = np.array([len(s) for s in sequences])
-    score, base, known, tokens = np.zeros((4, len(ids)))
-    step = np.cumsum(n_bytes) // (4 * _STEP)
-    for part in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(step)) + 1):
-        some = sequences[part[0] : part[-1] + 1]
-        for own, owner in _bytes_in_context(some):
-            place, distinct_keys = pd.factorize(own)
-            score[part] += np.bincount(owner, values[np.searchsorted(keys, distinct_keys)][place], len(part))
-        own, owner = _tokens(some)
-        logs = values[np.searchsorted(keys, own)]
-        tokens[part] = np.bincount(owner, minlength=len(part))
-        known[part] = np.bincount(owner, logs > 0, len(part))
-        base[part] = np.bincount(owner, logs, len(part)) - tokens[part] * np.log10(total + distinct + 1)
+    parts = np.flatnonzero(np.diff(np.cumsum(n_bytes) // 2_000_000, prepend=-1)).tolist() + [len(sequences)]
+    score, base, tokens, known = map(np.concatenate, zip(*[_summed(sequences[a:b], keys, values) for a, b in pairwise(parts)]))
     return pa.table({
-        "doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(tokens.astype(np.int64)), "n_known": pa.array(known.astype(np.int64)),
-        "train_tokens": pa.array(np.full(len(ids), total, np.int64)), "base_score": pa.array(base), "score": pa.array(score),
-        "bits_per_byte": pa.array(-score * np.log2(10) / n_bytes)})
+        "doc_id": texts.column("ids").combine_chunks().flatten(), "n_tokens": tokens, "n_known": known,
+        "train_tokens": np.full(len(tokens), total), "base_score": base - tokens * np.log10(total + distinct + 1), "score": score,
+        "bits_per_byte": -score * np.log2(10) / n_bytes})
 
 
 def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -> DataFrame:
