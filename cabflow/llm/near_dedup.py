@@ -89,13 +89,62 @@ def _agreeing(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def neighbourhoods(signed: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) from documents that share a bucket to a document amid their neighbourhood.
+def _tree_links(size: int, near: Iterator[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Of the pairs in `near` (i with all its j), those that join what no earlier pair has joined."""
+    parent, links = list(range(size)), []
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for i, others in near:
+        for j in others.tolist():
+            if (a := root(i)) != (b := root(j)):
+                parent[a] = b
+                links.append((i, j))
+    return links
+
+
+def in_blocks(members: DataFrame, block: int) -> DataFrame:
+    """(id, cluster, bin, i, j, side): every pair of a cluster's members meets in one group of (bin, i, j).
+
+    A cluster of over `block` members is dealt into blocks, and a member goes
+    to every pair of blocks that its own block is part of; there, side tells
+    the two blocks apart.  Smaller clusters share a bin.
+    """
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select("cluster", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    placed = members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    bins = F.lit(max(1, members.count() // block))
+    return placed.select(
+        "id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("side"),
+        F.when(F.col("blocks") == 1, F.struct(F.pmod(F.xxhash64("cluster"), bins).alias("a"), F.lit(True).alias("b")))
+        .otherwise(F.struct(F.col("cluster").alias("a"), F.lit(False).alias("b"))).alias("bin"))
+
+
+def _agreeing_members(group: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between members of the same bucket whose signatures agree in at least this share of slots."""
+    links = []
+    for _, bucket in group.groupby("cluster", sort=False):
+        ids, side = bucket["id"].to_numpy(), bucket["side"].to_numpy()
+        signatures = np.frombuffer(b"".join(bucket["signature"]), np.uint8).reshape(len(ids), -1)
+        others = np.flatnonzero(side == 1) if side.any() else np.arange(len(ids))
+        near = ((i, others[(signatures[others] == signatures[i]).mean(axis=1) >= least]) for i in np.flatnonzero(side == 0))
+        links += [(ids[i], ids[j]) for i, j in _tree_links(len(ids), near)]
+    return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+
+def neighbourhoods(signed: DataFrame, least: float, rounds: int = 3, block: int = 500) -> DataFrame:
+    """Links (a, b) between documents that share a bucket and roughly agree, enough to connect all such pairs' groups.
 
     The document found in the fullest buckets is each bucket's centre.  Those
-    that roughly agree with it join it; the rest of the bucket starts over
-    with a centre of its own, until no bucket holds two documents.  Each
-    round makes one pair a member, never the pairs within a bucket.
+    that roughly agree with it join it, and the rest of the bucket starts over
+    with a centre of its own.  A round makes one pair a member, so a large
+    group of copies is settled without its pairs.  What is left after `rounds`
+    shares a bucket by a common passage: it is compared in full, in blocks.
     """
     left = signed.select("id", F.explode("buckets").alias("bucket"))
     left = left.join(left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
@@ -105,7 +154,7 @@ def neighbourhoods(signed: DataFrame, least: float) -> DataFrame:
     signatures = stored(signed.select("id", "signature").join(weights, "id"), "candidates")
     left = left.join(signatures.select("id", "weight"), "id").select("bucket", "id", "weight")
     found = None
-    while True:
+    for _ in range(rounds):
         centre = left.groupBy("bucket").agg(
             F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("n"))
         centre = centre.where("n > 1").select("bucket", (-F.col("top.id")).alias("centre"))
@@ -119,6 +168,9 @@ def neighbourhoods(signed: DataFrame, least: float) -> DataFrame:
         found = near if found is None else found.union(near)
         settled = near.select(F.col("a").alias("id"), F.col("b").alias("centre"))
         left = members.join(settled, ["id", "centre"], "left_anti").select("bucket", "id", "weight")
+    rest = stored(left.select("id", F.col("bucket").alias("cluster")), "rest")
+    return found.union(in_blocks(rest, block).join(signatures.select("id", "signature"), "id").groupBy("bin", "i", "j").applyInPandas(
+        lambda g: _agreeing_members(g, least), "a long, b long"))
 
 
 def similar_pairs(sets: list[np.ndarray], side: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -133,23 +185,16 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, least: float) -> lis
     order = np.argsort(element, kind="stable")
     holders, ends = owner[order], np.cumsum(np.bincount(element))
     starts, at = ends - np.bincount(element), np.concatenate([[0], np.cumsum(sizes)])
-    parent = list(range(len(sets)))
+    across = side.any()
 
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
+    def near() -> Iterator[tuple[int, np.ndarray]]:
+        for i in np.flatnonzero(side == 0):
+            own = element[at[i] : at[i + 1]]
+            shared = np.bincount(np.concatenate([holders[starts[e] : ends[e]] for e in own]), minlength=len(sets))
+            close = shared >= least * (sizes + sizes[i] - shared) - 1e-9
+            yield i, np.flatnonzero(close & (side == 1) if across else close[: i + 1])
 
-    across, links = side.any(), []
-    for i in np.flatnonzero(side == 0):
-        own = element[at[i] : at[i + 1]]
-        shared = np.bincount(np.concatenate([holders[starts[e] : ends[e]] for e in own]), minlength=len(sets))
-        close = shared >= least * (sizes + sizes[i] - shared) - 1e-9
-        for j in np.flatnonzero(close & (side == 1) if across else close[: i + 1]):
-            if (a := root(i)) != (b := root(j)):
-                parent[a] = b
-                links.append((i, j))
-    return links
+    return _tree_links(len(sets), near())
 
 
 def _verify(group: pd.DataFrame, width: int, least: float) -> pd.DataFrame:
@@ -162,7 +207,7 @@ def _verify(group: pd.DataFrame, width: int, least: float) -> pd.DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    least: float = 0.8, bands: int = 28, rows: int = 7, block: int = 1000) -> DataFrame:
+                    least: float = 0.8, bands: int = 28, rows: int = 7, block: int = 500) -> DataFrame:
     """(doc_id, class_id, kept): documents linked by near-duplicate texts share the smallest doc_id.
 
     Two texts link when the Jaccard similarity of their runs of `width` words
@@ -185,15 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = stored(signed.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"),
                                                 F.min_by("buckets", "id").alias("buckets")), "distinct-texts")
     cluster = components(neighbourhoods(first.select("id", "signature", "buckets").dropDuplicates(["id"]), 0.6 * least))
-    sizes = cluster.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = cluster.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # A row goes to every pair of blocks that its own block is part of.
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    bins = F.lit(max(1, cluster.count() // block))
-    placed = placed.select(
-        "id", F.col("component").alias("cluster"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("side"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), bins)).otherwise(-F.col("component") - 1).alias("bin"))
+    placed = in_blocks(cluster.select("id", F.col("component").alias("cluster")), block)
     texts = known.where("text is not null").join(cluster.select("id"), "id", "left_semi").dropDuplicates(["id"])
     links = placed.join(texts, "id").groupBy("bin", "i", "j").applyInPandas(
         lambda g: _verify(g, width, least), "a long, b long")
