@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.sampling import labelled_sample
+from cabflow.llm.sampling import labelled_texts
 from cabflow.llm.text import as_bytes, small_batches
 
 # Words, line breaks and runs of marks: layout and shouting are signs of quality too.
@@ -53,15 +53,15 @@ def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float,
     return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2))
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 5000, bits: int = 18) -> np.ndarray:
-    """Weights learned from about `per_label` texts of each label of `labelled` (text, quality 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 5000, bits: int = 18) -> np.ndarray:
+    """Weights learned from about `per_label` texts of `docs` for each quality, 0 or 1, in `labels` (doc_id, quality).
 
     Fewer texts of one label count for more, as classes are sampled apart:
     the intercept is set back to the labels' true shares.  Rows without label
     or text teach nothing; without any row, every text scores 0.5.
     """
-    known = labelled.where("text is not null and quality is not null").select("text", F.col("quality").cast("int").alias("quality"))
-    sample = labelled_sample(known, "quality", per_label)
+    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    sample = labelled_texts(docs, known, "quality", per_label).where("text is not null")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["text", "quality"])

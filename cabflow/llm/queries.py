@@ -62,8 +62,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for each document, learned from the labels of four fifths of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labelled = docs.where(_fold(5) != 0).join(_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality.score_quality(docs, quality.fit_quality(labelled)).select("row.doc_id", "score")
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels)).select("row.doc_id", "score")
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

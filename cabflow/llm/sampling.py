@@ -23,3 +23,17 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     # Copies are combined before they are dealt out, so a common text does not fill a task.
     texts = hashed.join(F.broadcast(drawn), [label, "hash"]).groupBy(label, "hash", "drawn").agg(F.max("text").alias("text"))
     return texts.select("text", label, F.explode(F.sequence(F.lit(1), "drawn")).alias("copy")).select("text", label)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """(text, label) of about `per_label` documents of each label in `labels` (doc_id, label), or all where there are fewer.
+
+    Documents are drawn by hash of their doc_id before any text is read, so
+    only the drawn texts leave the scan of `docs`.
+    """
+    counts = {r[0]: r[1] for r in labels.groupBy(label).count().collect() if r[0] is not None}
+    share = F.lit(0.0)
+    for value, n in counts.items():
+        share = F.when(F.col(label) == value, per_label / n).otherwise(share)
+    drawn = labels.select("doc_id", label).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", label)
