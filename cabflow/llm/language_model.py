@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +43,17 @@ def _bytes_in_context(sequences: list[bytes], step: int) -> Iterator[tuple[np.nd
         yield keys[own], owner[low : low + step][own]
 
 
-def _token_keys(words: list[bytes]) -> np.ndarray:
-    return hashes(words) | _WORD
+def _tokens(sequences: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, token, counts): the distinct tokens, the place of each token among them in order, and how many each text has.
+
+    A text without words has an empty one, with key 0, before its end.
+    """
+    lists = pc.split_pattern(pa.array([s[:-1] + b" \n" for s in sequences], pa.binary()), b" ")
+    tokens = lists.flatten().dictionary_encode()
+    words = tokens.dictionary.to_pylist()
+    keys = hashes(words) | _WORD
+    keys[[w == b"" for w in words]] = 0
+    return keys, tokens.indices.to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
 def _distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +85,11 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         learned = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
         for known in (True, False):
             some = [s for s, learn in zip(sequences, learned) if learn == known]
-            words = Counter(chain.from_iterable(map(bytes.split, some)))
-            words[b"\n"] = len(some)
-            found.append((_token_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)) * known))
-            for keys, _ in _bytes_in_context(some, 2_000_000) if some else ():
+            if not some:
+                continue
+            keys, tokens, _ = _tokens(some)
+            found.append((keys[keys > 0], np.bincount(tokens)[keys > 0] * known))
+            for keys, _ in _bytes_in_context(some, 1_000_000):
                 keys, counts = np.unique(keys, return_counts=True)
                 found.append((keys, counts * known))
         block = batch.column("place")[0].as_py() if block is None else block
@@ -225,7 +235,7 @@ def context_tree(grams: DataFrame) -> DataFrame:
 def _summed(sequences: list[bytes], keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each text the sum over its bytes, the sum over its tokens, how many tokens there are, and how many have a value."""
     score = np.zeros(len(sequences))
-    for own, owner in _bytes_in_context(sequences, 1 << 18):
+    for own, owner in _bytes_in_context(sequences, 65_000 * (DEPTH + 1)):
         # Sorted with the text in the low bits, each distinct key is looked up once.  A step holds under 2^16 texts.
         first = owner[0]
         own = np.sort(own << np.uint64(16) | (owner - first).astype(np.uint64))
@@ -234,13 +244,12 @@ def _summed(sequences: list[bytes], keys: np.ndarray, values: np.ndarray) -> tup
         logs = np.repeat(values[np.searchsorted(keys, own[starts])], np.diff(np.append(starts, len(own))))
         sums = np.bincount(owner, logs)
         score[first : first + len(sums)] += sums
-    words = [s.split() + [b"\n"] for s in sequences]
-    distinct = list(set(chain.from_iterable(words)))
-    value = dict(zip(distinct, values[np.searchsorted(keys, _token_keys(distinct))].tolist())).__getitem__
-    counts = np.array([len(w) for w in words])
-    logs = np.fromiter(map(value, chain.from_iterable(words)), float, counts.sum())
-    ends = np.cumsum(counts) - counts
-    return score, np.add.reduceat(logs, ends), counts, np.add.reduceat((logs > 0).astype(np.int64), ends)
+    distinct, token, counts = _tokens(sequences)
+    # The empty word has no value and is no token.
+    logs = np.where(distinct > 0, values[np.searchsorted(keys, distinct) % len(keys)], 0.0)[token]
+    firsts = np.cumsum(counts) - counts
+    tokens = counts - (distinct == 0)[token[firsts]]
+    return score, np.add.reduceat(logs, firsts), tokens, np.add.reduceat((logs > 0).astype(np.int64), firsts)
 
 
 def _scored(texts: pa.Table, found: pa.Table, total: int, distinct: int) -> pa.Table:
