@@ -90,12 +90,18 @@ class PieceModel:
         Walks the lattice backwards from the end.  What the forward pass found
         to be the best score up to a place is exactly what a path that has
         come back to it can still gain, so paths complete in order of score.
+        None of the best `n` needs a place that `n` better paths have come
+        through, which bounds the walk where many ways tie.  Ties go to the
+        path found first.
         """
         ending, best = self.lattice(word)
         order, out = itertools.count(), []
-        agenda = [(-best[-1], next(order), len(word), 0.0, None)]
+        agenda, visits = [(-best[-1], next(order), len(word), 0.0, None)], [0] * (len(word) + 1)
         while agenda and len(out) < n:
             _, _, place, gained, path = heapq.heappop(agenda)
+            visits[place] += 1
+            if visits[place] > n:
+                continue
             if place == 0:
                 ids = []
                 while path:

@@ -199,12 +199,13 @@ def test_quality_is_learned_from_words_and_marks(spark, corpus):
     good = [t for t in corpus if t and len(words(t)) > 5][:50]
     bad = [re.sub(r"\s+", " | ", t) for t in good]
     rows = [(t, q) for q, part in ((1, good), (0, bad)) for t in part]
-    weights = quality.fit_quality(spark.createDataFrame(rows[::2] + [(None, 1), ("x", None)], "text string, quality int"))
+    taught = spark.createDataFrame([(i, *r) for i, r in enumerate(rows[::2] + [(None, 1), ("x", None)])], "doc_id long, text string, quality int")
+    weights = quality.fit_quality(taught, taught)
     scored = quality.score_quality(table(spark, [t for t, _ in rows[1::2]] + [None, ""]), weights).collect()
     score = {r.row.doc_id: r.score for r in scored}
     assert sum((score[i] >= 0.5) == bool(q) for i, (_, q) in enumerate(rows[1::2])) >= 48
     assert score[50] == score[51] and all(0 <= s <= 1 for s in score.values())
-    none = quality.fit_quality(spark.createDataFrame([], "text string, quality int"))
+    none = quality.fit_quality(taught.limit(0), taught.limit(0))
     assert quality.score_quality(table(spark, ["a"]), none).first().score == 0.5
 
 
@@ -259,6 +260,30 @@ def test_copies_without_a_line_repeated_inside_are_near_duplicates(spark):
     assert classes == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_that_share_a_passage_do_not_hide_near_copies(spark):
+    pick = random.Random(5)
+    made_up = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    passage = made_up(20)
+    texts = [f"{passage} {made_up(12)}" for _ in range(1800)]
+    texts += [t.rsplit(" ", 1)[0] + " changed" for t in texts[:200]]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert classes == {i: i if i < 1800 else i - 1800 for i in range(2000)}
+
+
+def test_documents_are_drawn_before_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"copied {i % 2}" if i < 2000 else None, i % 4 == 0) for i in range(4000)], "doc_id long, text string, good boolean")
+    drawn = Counter(r.good for r in sampling.labelled_texts(docs, docs, "good", 300).collect())
+    assert drawn[True] == pytest.approx(300, abs=70) and drawn[False] == pytest.approx(300, abs=70)
+    assert sampling.labelled_texts(docs, docs, "good", 3000).count() == 4000
+
+
+@pytest.mark.parametrize("run", ["-" * 5000, "#" * 5000, " " * 5000, "a" * 5000, "🙂" * 2000])
+def test_long_runs_of_a_character_are_encoded(spark, run):
+    rows = sentencepiece.encode_texts(table(spark, [f"x {run} y"]), piece_model()).collect()
+    model = sentencepiece.PieceModel.load(piece_model())
+    assert rows[0].exact and model.decode(rows[0].ids) == f"x {run} y" and rows[0].next_best
+
+
 def test_samples_take_their_share_of_a_text_with_many_copies(spark):
     texts = [f"copied {i % 4}" for i in range(1200)] + [f"single {i}" for i in range(1200)]
     rows = spark.createDataFrame([(t, 1) for t in texts] + [("rare", 0)] * 3, "text string, quality int")
