@@ -56,7 +56,9 @@ def _tokens(sequences: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys, tokens.indices.to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
-def _distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in order, each once with the sum of its counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -73,14 +75,14 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pydict({
             "block": pa.array([block]), "key": pa.array([None], pa.int64()), "n": pa.array([len(data)], pa.int64()),
             "ids": pa.array([ids], pa.list_(pa.int64())), "texts": pa.array([codec.compress(data, asbytes=True)], pa.binary())})
-        keys, counts = _distinct(*(np.concatenate(x) for x in zip(*found)))
+        keys, counts = _distinct(found)
         for low in range(0, len(keys), 50_000):
             some = keys[low : low + 50_000].view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array(np.full(len(some), block)), "key": pa.array(some), "n": pa.array(counts[low : low + 50_000]),
                 "ids": pa.nulls(len(some), pa.list_(pa.int64())), "texts": pa.nulls(len(some), pa.binary())})
 
-    for batch in batches_by_size(batches):
+    for batch in batches_by_size(batches, 2_000_000):
         sequences = [_sequence(t) for t in as_bytes(batch.column("text"))]
         learned = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
         for known in (True, False):
@@ -89,9 +91,12 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 continue
             keys, tokens, _ = _tokens(some)
             found.append((keys[keys > 0], np.bincount(tokens)[keys > 0] * known))
-            for keys, _ in _bytes_in_context(some, 1_000_000):
+            del tokens
+            for keys, _ in _bytes_in_context(some, 2_000_000):
                 keys, counts = np.unique(keys, return_counts=True)
                 found.append((keys, counts * known))
+        if sum(len(k) for k, _ in found) > 1_500_000:
+            found = [_distinct(found)]
         block = batch.column("place")[0].as_py() if block is None else block
         ids += batch.column("id").to_pylist()
         texts += sequences
