@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import ntz_lit
@@ -163,11 +163,9 @@ def _bounded_flag(value: Column, lo, hi) -> Column:
     return F.when(bad, 1).otherwise(0)
 
 
-def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
-    """Run ``checks`` on one table and return one result row per check."""
-    dtypes = dict(df.dtypes)
-    fused: list[tuple[Check, Column, Column]] = []
-    parts: list[DataFrame] = []
+def _aggregates(checks: list[Check], dtypes: dict[str, str]) -> list[tuple[Check, Column, Column]]:
+    """Failures and observed value of every check that one aggregate over the table answers."""
+    fused = []
     n = F.count(F.lit(1))
     for ch in checks:
         v = _violation(ch, dtypes)
@@ -181,7 +179,22 @@ def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFram
         elif ch.kind == "mean":
             m = F.avg(F.col(ch.columns[0]))
             fused.append((ch, _bounded_flag(m, ch.lo, ch.hi), m))
-        elif ch.kind in ("unique", "compound_unique"):
+    return [(ch, failures.cast("bigint").alias(f"f{i}"), observed.cast("double").alias(f"o{i}"))
+            for i, (ch, failures, observed) in enumerate(fused)]
+
+
+def _aggregated(one: DataFrame, table: str, fused: list[tuple[Check, Column, Column]]) -> DataFrame:
+    """A row per check from the single row that holds all its aggregates."""
+    rows = [_row(table, ch, F.col(f"f{i}"), F.col(f"o{i}")) for i, (ch, _, _) in enumerate(fused)]
+    return one.select(F.explode(F.array(*rows)).alias("r"))
+
+
+def _grouped(df: DataFrame, table: str, checks: list[Check]) -> list[DataFrame]:
+    """A row for each check that has to group the table by a value."""
+    parts = []
+    n = F.count(F.lit(1))
+    for ch in checks:
+        if ch.kind in ("unique", "compound_unique"):
             keyed = df.select(*ch.columns)
             if ch.kind == "unique":
                 keyed = keyed.where(F.col(ch.columns[0]).isNotNull())
@@ -196,14 +209,10 @@ def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFram
         elif ch.kind == "quantile":
             outside = F.when(~F.col("observed").between(ch.lo, ch.hi), 1).otherwise(0)
             parts.append(quantile_row(df, ch.columns[0], ch.q).select(_row(table, ch, outside, F.col("observed")).alias("r")))
-        else:
-            raise ValueError(f"unknown check kind {ch.kind!r}")
-    if fused:
-        aggs = [failures.alias(f"f{i}") for i, (_, failures, _) in enumerate(fused)]
-        aggs += [obs.alias(f"o{i}") for i, (_, _, obs) in enumerate(fused)]
-        one = df.agg(*aggs)
-        rows = [_row(table, ch, F.col(f"f{i}"), F.col(f"o{i}")) for i, (ch, _, _) in enumerate(fused)]
-        parts.insert(0, one.select(F.explode(F.array(*rows)).alias("r")))
+    return parts
+
+
+def _results(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -211,6 +220,41 @@ def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFram
     return out.withColumn("status", _status(F.col("failures"), F.col("severity"))).select(*RESULT_COLUMNS)
 
 
+def run_table_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
+    """Run ``checks`` on one table and return one result row per check."""
+    fused = _aggregates(checks, dict(df.dtypes))
+    parts = [_aggregated(df.agg(*[c for f in fused for c in f[1:]]), table, fused)] if fused else []
+    return _results(parts + _grouped(df, table, checks))
+
+
+@dataclass
+class CheckedTable:
+    """A stored table, its number of rows and the results of its checks."""
+
+    stored: DataFrame
+    rows: int
+    results: DataFrame
+
+
+def write_checked(df: DataFrame, path: str, table: str, checks: list[Check]) -> CheckedTable:
+    """Store ``df`` at ``path`` and run ``checks`` on it.
+
+    Everything that an aggregate answers is measured while the rows are
+    written.  Only uniqueness and quantiles read the stored table.
+    """
+    spark, seen = df.sparkSession, Observation()
+    fused = _aggregates(checks, dict(df.dtypes))
+    measured = [c for f in fused for c in f[1:]]
+    df.observe(seen, F.count(F.lit(1)).alias("n"), *measured).write.mode("overwrite").parquet(path)
+    stored, found = spark.read.parquet(path), seen.get
+    kinds = ", ".join(f"f{i} bigint, o{i} double" for i in range(len(fused)))
+    parts = []
+    if fused:
+        one = spark.createDataFrame([tuple(found[f"{k}{i}"] for i in range(len(fused)) for k in "fo")], kinds)
+        parts.append(_aggregated(one, table, fused))
+    return CheckedTable(stored, found["n"], _results(parts + _grouped(stored, table, checks)))
+
+
 def run_suite(tables: dict[str, DataFrame], suite: dict[str, list[Check]]) -> DataFrame:
     """Run a suite over named tables: one fused pass per table."""
     out = None
@@ -218,12 +262,3 @@ def run_suite(tables: dict[str, DataFrame], suite: dict[str, list[Check]]) -> Da
         part = run_table_checks(tables[name], name, checks)
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def suite_passed(results: DataFrame) -> bool:
-    """True when no result has status 'error' ('warn' does not fail a run)."""
-    return results.where(F.col("status") == "error").limit(1).count() == 0
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

@@ -141,6 +141,19 @@ def create_raw_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     _write_month_stats(read_raw_table(spark, table), table, "static")
 
 
+def publish_months(spark: SparkSession, table: str, rows: DataFrame, months: list[str | None]) -> None:
+    """Replace these months of the raw table, and their statistics, with ``rows``; months without rows become empty."""
+    by_month_for_write(pickup_month_partition(rows)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(PICKUP_MONTH_PARTITION).parquet(table)
+    left = {r[0] for r in rows.select(year_month_text(PICKUP)).distinct().collect()}
+    for month in set(months) - left:
+        # A dynamic overwrite leaves a month alone that has no row, so it gets a file without rows.
+        for path, kind in ((table, rows), (stats_path(table), spark.read.parquet(stats_path(table)).drop(PICKUP_MONTH_PARTITION))):
+            name = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+            spark.createDataFrame([], kind.schema).write.mode("overwrite").parquet(f"{path}/{PICKUP_MONTH_PARTITION}={name}")
+    _write_month_stats(read_raw_table(spark, table, months), table)
+
+
 # --- schema evolution --------------------------------------------------------
 
 def evolve_schema(table_schema: list[tuple[str, str]], files: list[tuple[str, list[tuple[str, str]]]]):

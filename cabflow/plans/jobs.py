@@ -42,6 +42,8 @@ def as_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataF
 
 log = logging.getLogger(__name__)
 
+LAST_DELIVERED_DAY = dt.date(2025, 12, 31)
+
 
 def tested_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Write a model, run its configured checks on what was stored, and return it read back.
@@ -447,6 +449,7 @@ def file_reissue_changes_job(spark, tables_dir):
 # --- time travel over the load log ------------------------------------------
 
 ARRIVAL_ORDER = ["ARRIVED_AT", "FILE_NAME"]
+ALWAYS = dt.datetime(9999, 1, 1)
 
 
 def _load_log(spark, tables_dir):
@@ -463,6 +466,47 @@ def raw_as_of_job(spark, tables_dir, t=dt.datetime(2025, 1, 1), offset_seconds:
                                offset_seconds))
 
 
+def current_raw(spark, tables_dir) -> DataFrame:
+    """The raw table after every delivery, stored and read back."""
+    return as_table(spark, raw_as_of_job(spark, tables_dir, ALWAYS), "raw", "raw_trips")
+
+
+def withdraw_deliveries_job(spark, tables_dir, files: list[str] | None = None):
+    """The raw table as if ``files`` had never arrived; by default the first deliveries that were corrected later."""
+    from cabflow.plans.deliveries import superseded_files, withdraw_files
+    from cabflow.plans.ingest import create_raw_table, read_raw_table
+    from cabflow.plans.timetravel import table_as_of
+    base, log = _raw_rows_for_table(spark, tables_dir), _load_log(spark, tables_dir)
+    live = S.run_dir(spark, "withdraw") + "/raw_trips"
+    create_raw_table(spark, live, table_as_of(base, log, ALWAYS))
+    withdraw_files(spark, live, base, log, superseded_files(table(spark, tables_dir, "landing_files")) if files is None else files)
+    return _output(read_raw_table(spark, live))
+
+
+def monthly_restatements_job(spark, tables_dir, window_end: dt.date = LAST_DELIVERED_DAY):
+    """Trips and revenue of each month when it was first published, and now."""
+    from cabflow.plans.deliveries import monthly_restatements
+    return monthly_restatements(_raw_rows_for_table(spark, tables_dir), _load_log(spark, tables_dir),
+                                table(spark, tables_dir, "landing_files"), window_end)
+
+
+def reconcile_raw_with_files_job(spark, tables_dir):
+    """For each landing file how many of its trips the legacy raw table holds; rows no file delivered are stored apart."""
+    from cabflow.plans.deliveries import reconcile, undelivered_rows
+    rows, manifest = _landing(spark, tables_dir)
+    raw = raw_table(spark, tables_dir)
+    unknown = as_table(spark, undelivered_rows(raw, rows), "audit", "undelivered_rows")
+    log.info("%s raw rows have a business key that no file delivered", unknown.count())
+    return reconcile(raw, rows, manifest)
+
+
+def net_out_reversals_job(spark, tables_dir):
+    """Each month's revenue without the fares that a reversal cancelled; the cancelled trips are stored apart."""
+    from cabflow.plans.reversals import monthly_net_revenue, reversed_trips, trips_with_refunds
+    trips = as_table(spark, trips_with_refunds(current_raw(spark, tables_dir)), "staging", "trips_with_refunds")
+    return monthly_net_revenue(trips, as_table(spark, reversed_trips(trips), "final", "reversed_trips"))
+
+
 def compare_loads_job(spark, tables_dir, before=dt.datetime(2024, 12, 31), after=dt.datetime(2025, 12, 31)):
     from cabflow.plans.timetravel import compare_counts
     return compare_counts(_raw_rows_for_table(spark, tables_dir), _load_log(spark, tables_dir), before, after)
@@ -528,10 +572,18 @@ def build_warehouse_job(spark, tables_dir, at=staging.DEFAULT_AT):
 
 
 def run_quality_suite_job(spark, tables_dir, at=staging.DEFAULT_AT):
-    from cabflow.plans.warehouse import build_models, run_quality_suite
+    from cabflow.plans.warehouse import build_models, record_results
     root = S.run_dir(spark, "suite")
-    built = build_models(spark, raw_table(spark, tables_dir), root, at)
-    return run_quality_suite(spark, built.tables, root, at)
+    built = build_models(spark, raw_table(spark, tables_dir), root, at, suite=quality.full_suite())
+    return record_results(spark, built.results, root, at)
+
+
+def publish_tested_models_job(spark, tables_dir, at=staging.DEFAULT_AT, window_end: dt.date = LAST_DELIVERED_DAY):
+    """All models over everything delivered so far, each published only if its checks pass."""
+    from cabflow.plans.warehouse import publish_models
+    raw = current_raw(spark, tables_dir)
+    published = publish_models(spark, raw, S.run_dir(spark, "published"), at, (staging.WINDOW_START, window_end))
+    return published.select("model_name", "row_count", "checks", "errors", "warnings", "status")
 
 
 WAREHOUSE_QUESTION = """

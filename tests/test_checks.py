@@ -36,12 +36,23 @@ ROWS = [
     (C.ratio("zone", "zone = 9", 0.1, "warn"), 1),
     (C.mean("amount", 0, 50), 0),
     (C.mean("amount", 51, 60), 1),
+    (C.positive("amount"), 2),
 ], ids=lambda x: getattr(x, "kind", x))
 def test_check_counts_its_violations(spark, check, failures):
     row = C.run_table_checks(spark.createDataFrame(ROWS, SCHEMA), "t", [check]).first()
     assert (row.failures, row.status) == (failures, check.severity if failures else "pass")
 
 
+def test_checks_measured_while_writing_equal_those_of_the_stored_table(spark, tmp_path):
+    checks = [C.not_null("id"), C.unique("id"), C.in_range("amount", 0, 100), C.row_count(7, 10), C.quantile("amount", 0.99, 0, 100),
+              C.ratio("zone", "zone = 9", 0.1, "warn"), C.mean("amount", 51, 60)]
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    for n, part in (("all", df), ("none", df.limit(0)), ("filtered", df.where("id > 99"))):
+        checked = C.write_checked(part, str(tmp_path / n), "t", checks)
+        assert sorted(checked.results.collect(), key=str) == sorted(C.run_table_checks(part, "t", checks).collect(), key=str)
+        assert checked.rows == part.count() == checked.stored.count()
+
+
 def test_quantile_of_an_empty_table_passes(spark):
     row = C.run_table_checks(spark.createDataFrame([], SCHEMA), "t", [C.quantile("amount", 0.99, 0, 100)]).first()
     assert (row.failures, row.observed, row.status) == (0, None, "pass")

@@ -61,14 +61,16 @@ def _key(r):
     return tuple(r[k] for k in KEY_IDX)
 
 
-def replay(folder, *, null_safe, order="name", stamp=None, month=None, until=None):
-    """File-by-file load; returns the table rows and one audit figure set per file."""
+def replay(folder, *, null_safe, order="name", stamp=None, month=None, until=None, without=()):
+    """File-by-file load, leaving out the files `without`; returns the table rows and one audit figure set per file."""
     table = _raw_rows(folder)
     index = defaultdict(list)
     for t in table:
         index[_key(t)].append(t)
     audits = []
     for seq, (m, carried, rows) in enumerate(_files(folder, order), 1):
+        if m["file_name"] in without:
+            continue
         if month is not None and m["year_month"] != month:
             continue
         if until is not None and m["arrived_at"] > until:
