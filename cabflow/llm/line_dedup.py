@@ -37,33 +37,44 @@ def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
 class LineRuns:
     """An index of lines: for each key, how many documents hold it and the largest of their ids.
 
-    Each batch becomes a run sorted by key on level 0.  When a level holds
-    `fanout` runs they are merged into one run of the next level, so a key is
-    rewritten a number of times that grows with the logarithm of the corpus.
-    `runs` (level, table) is the whole state.
+    A new batch is anti-joined with the runs.  Keys that none of them holds
+    become a run of their own, sorted by key, on level 0, so a key stands in
+    one run only; the others are counted apart in `repeats`, which stays small
+    as most lines never come back.  When a level holds `fanout` runs they are
+    compacted into one run of the next level, so a key is rewritten a number
+    of times that grows with the logarithm of the corpus.  `runs` (level,
+    table) and `repeats` are the whole state.
     """
 
-    def __init__(self, runs: list[tuple[int, DataFrame]] | None = None, fanout: int = 4):
-        self.runs, self.fanout = list(runs or []), fanout
+    def __init__(self, runs: list[tuple[int, DataFrame]] | None = None, repeats: list[DataFrame] | None = None, fanout: int = 4):
+        self.runs, self.repeats, self.fanout = list(runs or []), list(repeats or []), fanout
 
-    @staticmethod
-    def _merged(tables: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, tables).groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
+    def _known(self) -> DataFrame:
+        return reduce(DataFrame.union, [t for _, t in self.runs])
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch of (key, id) rows, one for each distinct key of a document."""
-        run = keys.groupBy("key").agg(F.count("*").alias("docs"), F.max("id").alias("last"))
-        self.runs.append((0, stored(run.sortWithinPartitions("key"), "line-run")))
+        fresh = keys.groupBy("key").agg(F.count("*").alias("docs"), F.max("id").alias("last"))
+        if self.runs:
+            own, known = stored(fresh, "line-batch"), self._known().select("key")
+            self.repeats.append(stored(own.join(known, "key", "left_semi"), "line-repeats"))
+            fresh = own.join(known, "key", "left_anti")
+        self.runs.append((0, stored(fresh.sortWithinPartitions("key"), "line-run")))
         level = 0
         while len(full := [r for r in self.runs if r[0] == level]) >= self.fanout:
-            merged = stored(self._merged([t for _, t in full]).sortWithinPartitions("key"), "line-run")
+            merged = reduce(DataFrame.union, [t for _, t in full])
+            merged = stored(merged.repartition("key").sortWithinPartitions("key"), "line-run")
             self.runs = [r for r in self.runs if r[0] != level] + [(level + 1, merged)]
             level += 1
 
     def repeated(self, min_docs: int) -> DataFrame:
         """(key, last) of the keys that at least `min_docs` documents hold."""
-        merged = self.runs[0][1] if len(self.runs) == 1 else self._merged([t for _, t in self.runs])
-        return merged.where(F.col("docs") >= min_docs).select("key", "last")
+        found = self._known()
+        if self.repeats:
+            again = reduce(DataFrame.union, self.repeats).groupBy("key").agg(F.sum("docs").alias("more"), F.max("last").alias("later"))
+            found = found.join(again, "key", "left").select(
+                "key", (F.col("docs") + F.coalesce("more", F.lit(0))).alias("docs"), F.greatest("last", "later").alias("last"))
+        return found.where(F.col("docs") >= min_docs).select("key", "last")
 
 
 def _drop(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -85,27 +96,39 @@ def _drop(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
         yield batch
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
+def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
+    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    return stored(known.mapInArrow(lambda it: _keys(it, min_chars), "key binary, id long"), "line-keys")
+
+
+def drop_known_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 20, min_docs: int = 3, keys: DataFrame | None = None) -> DataFrame:
+    """`docs`, whose lines `runs` holds already, without the repeated ones; see :func:`drop_repeated_lines`."""
+    keys = _line_keys(docs, min_chars) if keys is None else keys
+    # Stored first, the few repeated lines are a plain side of the join, so a line that very many documents hold can be split.
+    gone = keys.join(stored(runs.repeated(min_docs), "repeated-lines"), "key").where("id < last")
+    gone = gone.groupBy("id").agg(F.collect_set("key").alias("gone"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text",
+                       F.col("doc_id").cast("long").alias("id"))
+    rows = rows.join(gone, "id", "left").select("row", "text", "gone")
+    kind = rows.select("row").schema.add("text", "string").add("n_lines", "long").add("n_dropped", "long")
+    return rows.mapInArrow(lambda it: _drop(it, min_chars), kind)
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4, runs: LineRuns | None = None) -> DataFrame:
     """(row, text, n_lines, n_dropped): `docs` (as the struct `row`) with repeated lines taken out of the text.
 
     Lines are compared without white space at their ends and with A-Z
     lower-cased.  One of at least `min_chars` code points that at least
     `min_docs` documents hold stays only in the document with the largest
-    doc_id.  The index takes the documents in `batches` parts, as it would
-    take deliveries; each document's keys are then merged with its runs.
+    doc_id.  `runs` holds the lines of earlier deliveries, and those of `docs`
+    are added to it in `batches` parts before any is dropped.  To take lines
+    that came back out of earlier documents too, pass those to
+    :func:`drop_known_lines`.
 
     A null text is one empty line.  Rows without doc_id neither count nor
     lose lines.  Where every line goes, the text is empty.
     """
-    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    keys = stored(known.mapInArrow(lambda it: _keys(it, min_chars), "key binary, id long"), "line-keys")
-    runs = LineRuns(fanout=batches)
+    runs, keys = LineRuns() if runs is None else runs, _line_keys(docs, min_chars)
     for part in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == part))
-    gone = keys.join(runs.repeated(min_docs), "key").where("id < last")
-    gone = gone.groupBy("id").agg(F.collect_set("key").alias("gone"))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text",
-                       F.col("doc_id").cast("long").alias("id"))
-    rows = rows.join(gone, "id", "left").select("row", "text", "gone")
-    kind = rows.select("row").schema.add("text", "string").add("n_lines", "long").add("n_dropped", "long")
-    return rows.mapInArrow(lambda it: _drop(it, min_chars), kind)
+    return drop_known_lines(docs, runs, min_chars, min_docs, keys)

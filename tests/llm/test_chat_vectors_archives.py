@@ -25,6 +25,17 @@ def test_formatted_chats_read_back(spark):
     assert {c: r.loss_texts for c, r in rows.items()} == {c: [t for r, t in s if r == "assistant"] for c, s in said.items()}
 
 
+def test_records_keep_their_text_with_other_fields(spark):
+    # Made-up records with a field more or less than their layout.
+    records = ['{"messages": [{"role": "user", "content": "hi", "at": 3}], "source": "web", "meta": {"id": 4}}',
+               '{"id": 2, "instruction": "hi", "output": "yo", "system": "be kind"}', '{"prompt": "hi", "completion": "yo", "tags": [1]}',
+               '{"id": 4, "question": "hi"}', '{"id": 5, "messages": []}', '["hi"]']
+    rows = chat_format.canonical_json_turns(spark.createDataFrame([(r,) for r in records], "line string"), "line").collect()
+    assert sorted((r.layout or "", r.conv_id or 0, r.turn or 0, r.text) for r in rows) == sorted([
+        ("messages", 0, 0, "hi"), ("instruction", 2, 0, "hi"), ("instruction", 2, 1, "yo"), ("prompt", 0, 0, "hi"), ("prompt", 0, 1, "yo"),
+        *[("", 0, 0, r) for r in records[3:]]])
+
+
 def test_layouts_give_the_same_turns(spark):
     records = [
         {"id": 1, "messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]},

@@ -125,6 +125,18 @@ def test_repeated_lines_stay_only_in_the_last_document(spark, corpus):
         assert (r.text, r.n_lines, r.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_a_second_delivery_meets_the_stored_lines(spark, corpus):
+    docs, runs = table(spark, corpus), line_dedup.LineRuns()
+    whole = {r.row.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    first, second = docs.where("doc_id % 3 = 0"), docs.where("doc_id % 3 > 0")
+    line_dedup.drop_repeated_lines(first, batches=1, runs=runs)
+    later = line_dedup.drop_repeated_lines(second, batches=2, runs=runs).collect()
+    assert {r.row.doc_id: r for r in later + line_dedup.drop_known_lines(first, runs).collect()} == whole
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+    held = [r.key for _, run in runs.runs for r in run.collect()]
+    assert len(held) == len(set(held))
+
+
 def test_line_runs_merge_by_levels(spark):
     runs = line_dedup.LineRuns(fanout=2)
     for batch in range(5):
