@@ -136,16 +136,19 @@ def tips_by_payment(fact: DataFrame, payments: DataFrame, bounded: bool = False)
 
 
 def zone_revenue(stg: DataFrame) -> DataFrame:
-    """Pickup zones ranked by unrounded revenue; equal sums share a rank."""
+    """Pickup zones ranked by unrounded revenue; equal sums share a rank.
+
+    Amounts are added as decimals, whose sum does not depend on the order.
+    """
     agg = stg.groupBy(F.col("pu_location_id").alias("pickup_zone")).agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").alias("revenue"),
+        F.sum(F.col("total_amount").cast("decimal(20,8)")).alias("revenue"),
     )
     return agg.select(
         "pickup_zone",
         "total_trips",
         r2("revenue").alias("total_revenue"),
-        r2(F.col("revenue") / F.col("total_trips")).alias("revenue_per_trip"),
+        r2(F.col("revenue").cast("double") / F.col("total_trips")).alias("revenue_per_trip"),
         F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int").alias("revenue_rank"),
     )
 
