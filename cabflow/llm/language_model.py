@@ -273,7 +273,7 @@ def _scored(texts: pa.Table, found: pa.Table, total: int, distinct: int) -> pa.T
         "bits_per_byte": -score * np.log2(10) / n_bytes})
 
 
-def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 32_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, block_bytes: int = 40_000_000) -> DataFrame:
     """Each text's log10 probability (score), learned from the rows where `learn` holds, and its code length in bits_per_byte.
 
     A text counts as its words with A-Z lower-cased, one blank between them
