@@ -54,11 +54,6 @@ def epoch_micros_to_ntz(x: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", col_(x).cast("bigint"), ntz_lit(EPOCH_NTZ))
 
 
-def ntz_to_epoch_micros(x: str | Column) -> Column:
-    """Inverse of :func:`epoch_micros_to_ntz`."""
-    return F.timestamp_diff("MICROSECOND", ntz_lit(EPOCH_NTZ), col_(x))
-
-
 def as_wall_clock(x: str | Column, dtype: str) -> Column:
     """Return a wall-clock timestamp whatever the stored representation.
 
@@ -219,10 +214,3 @@ def surrogate_key(cols: list[tuple[str | Column, str]]) -> Column:
     NULL and a real value never give the same key.
     """
     return F.md5(F.concat_ws("-", *[_key_text(col_(c), t) for c, t in cols]))
-
-
-def null_safe_equal_all(pairs: list[tuple[Column, Column]]) -> Column:
-    out = F.lit(True)
-    for a, b in pairs:
-        out = out & a.eqNullSafe(b)
-    return out

@@ -42,7 +42,6 @@ from cabflow.sources.raw import (
     PICKUP,
     PICKUP_MONTH_PARTITION,
     RAW_SCHEMA,
-    align_to_raw,
     by_month_for_write,
     pickup_month_partition,
     with_wall_clock_times,
@@ -393,21 +392,6 @@ def reissue_changes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
           for c in ("unchanged_rows", "changed_rows", "removed_rows", "added_rows")])
 
 
-def fold_files(base: DataFrame, rows: DataFrame, manifest: DataFrame, *, order: list[str],
-               load_ts: Column | None, null_safe: bool,
-               files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The raw table after loading the manifest's files onto ``base``, as a frame.
-
-    Same semantics as :func:`load_files`, without writing; keeps ``_BIRTH``.
-    Returns the folded rows and the load plan.
-    """
-    conformed = conform_landing_rows(rows)
-    m = manifest_columns(manifest)
-    plan = load_plan(m, order, load_ts, files=files)
-    target = align_to_raw(with_wall_clock_times(base))
-    return fold_upsert(target, prepare_batches(conformed, plan), BUSINESS_KEY, null_safe), plan
-
-
 def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Manifest of a landing folder: name, month and version from the file
     name, arrival from the modification time and the columns each file has."""

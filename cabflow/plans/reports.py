@@ -14,8 +14,7 @@ from cabflow.functions.columns import (
     borough_of,
     day_name3,
     day_of_week0,
-    month_name3,
-    r2,
+        r2,
     year_month_text,
 )
 from cabflow.sources.raw import AUDIT_KEY, INGESTION_TS, PICKUP
@@ -38,7 +37,7 @@ def top_borough_months(fact: DataFrame, dates: DataFrame, zones: DataFrame, n: i
 
 
 def trips_by_borough_of_star(star_rows: DataFrame) -> DataFrame:
-    """:func:`trips_by_borough` over a star view."""
+    """Trips per pickup borough with their share of all trips, from rows of the star view."""
     agg = star_rows.groupBy(F.col("pu_borough").alias("borough")).agg(F.count(F.lit(1)).alias("total_trips"))
     return agg.select(
         "borough",
@@ -174,19 +173,6 @@ def speed_by_period(metrics: DataFrame) -> DataFrame:
     )
 
 
-def trips_by_borough(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup borough with its share; unmatched zones count under NULL."""
-    per_zone = fact.groupBy(F.col("pu_location_fk")).agg(F.count(F.lit(1)).alias("n"))
-    z = zones.select(F.col("location_id").alias("pu_location_fk"), "borough")
-    agg = per_zone.join(z, "pu_location_fk", "left").groupBy("borough").agg(
-        F.sum("n").cast("bigint").alias("total_trips"))
-    return agg.select(
-        "borough",
-        "total_trips",
-        (F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy())).alias("trip_share"),
-    )
-
-
 def headline_kpis(stg: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return stg.agg(

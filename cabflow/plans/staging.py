@@ -132,12 +132,6 @@ def clean_trips(raw: DataFrame, at=DEFAULT_AT, window_start: dt.date = WINDOW_ST
     return raw.filter(keep).select(*_clean_projection(at))
 
 
-def staging_projection(raw: DataFrame, at=DEFAULT_AT) -> DataFrame:
-    """The staging columns of raw rows, with no rule applied."""
-    raw = _with_missing(with_wall_clock_times(raw), ["AIRPORT_FEE", "CONGESTION_SURCHARGE"])
-    return raw.select(*_clean_projection(at))
-
-
 def quarantine_invalid_trips(raw: DataFrame, window_start: dt.date = WINDOW_START,
                              window_end: dt.date = WINDOW_END) -> DataFrame:
     """Raw rows that staging rejects, with the names of every broken rule.
@@ -222,8 +216,3 @@ def trip_metrics(stg: DataFrame) -> DataFrame:
         day_period("pickup_hour").alias("day_period"),
         F.when(day_of_week0("trip_date").isin(0, 6), "weekend").otherwise("weekday").alias("day_type"),
     )
-
-
-def migrate_raw_times(raw: DataFrame) -> DataFrame:
-    """Legacy raw table with integer times turned into wall-clock timestamps."""
-    return with_wall_clock_times(raw)

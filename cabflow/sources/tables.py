@@ -9,7 +9,6 @@ month skip the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.sources.raw import PICKUP_MONTH_PARTITION, by_month_for_write, pickup_month_partition, read_raw
 
@@ -50,20 +49,6 @@ def rewrite_raw_with_timestamps(spark: SparkSession, source: str, dest: str) ->
     return read_raw(spark, dest)
 
 
-def copy_table(spark: SparkSession, source: str, dest: str) -> DataFrame:
-    """Copy a Parquet table with a distributed read and write; return the copy."""
-    df = spark.read.parquet(source)
-    if PICKUP_MONTH_PARTITION in df.columns:
-        df.write.mode("overwrite").partitionBy(PICKUP_MONTH_PARTITION).parquet(dest)
-    else:
-        df.write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
-
-
-def drop_partition_column(df: DataFrame) -> DataFrame:
-    return df.drop(PICKUP_MONTH_PARTITION) if PICKUP_MONTH_PARTITION in df.columns else df
-
-
 def register_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("staging", "final")) -> list[str]:
     """Register every table of the layer folders as a temporary view named after it."""
     jvm = spark.sparkContext._jvm

@@ -11,7 +11,7 @@ from cabflow.operators import checks as C
 from cabflow.plans import deliveries, jobs, quality, reversals, warehouse
 from cabflow.plans.ingest import create_raw_table, load_files, read_raw_table
 from cabflow.plans.timetravel import table_as_of
-from cabflow.sources.raw import BUSINESS_KEY, RAW_COLUMNS, RAW_SCHEMA
+from cabflow.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 from tests.conftest import tables
 from tests.test_loading_bruteforce import OUT_COLS, _as_tuples, _files, _key, _minutes, _raw_rows, replay
 
