@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,15 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.license_templates import NOTICES, common_templates
+from cabflow.llm.license_templates import NOTICES, common_templates, license_names
 from cabflow.llm.text import _TO_WORDS, as_bytes, hashes, shingles, small_batches, words_of
 
-# Words that alone tell a licence from its variants, besides versions and other words with digits.
+# Words that alone tell a licence from its variants or turn a notice round, besides versions and other words with digits.
 _NAMES = (
     "affero agpl alike apache artistic attribution boost bsd cc cddl commercial derivative derivatives derivs domain eclipse epl "
     "general gfdl gpl isc lesser lgpl library mit modified mozilla mpl nc nd new noderivatives noderivs noncommercial original "
-    "revised sa sharealike sil simplified unlicense zero zlib"
+    "revised sa sharealike sil simplified unlicense zero zlib isn never no not wasn"
 )
+_NOT = re.compile(rb"(?<!\S)(?:not|never|no longer|[a-z]+n t)(?: licensed| released| distributed| available)?$")
+_JOINS = {b"and", b"or", b"the", b"a", b"under"}
+_TITLE_BYTES = 100
+_LONGEST_NAME = 20
 _TELLING = re.compile(rf"(?<!\S)(?:\S*[0-9]\S*|{'|'.join(_NAMES.split())})(?!\S)".encode())
 # A longer template differs from its variants in more than a word.
 _NOTICE_WORDS = 100
@@ -29,6 +34,51 @@ def telling(words: list[bytes]) -> set[bytes]:
     return set(_TELLING.findall(b" ".join(words)))
 
 
+def negated(words: list[bytes], at: int) -> bool:
+    """Whether the words before place `at` deny what follows."""
+    return bool(_NOT.search(b" ".join(words[max(0, at - 3) : at])))
+
+
+def named_at(words: list[bytes], at: int, names: dict[tuple, str]) -> int:
+    """How many words from place `at` on make the longest known name."""
+    longest = min(len(words) - at, _LONGEST_NAME)
+    return next((n for n in range(longest, 0, -1) if tuple(words[at : at + n]) in names), 0)
+
+
+def also_named(words: list[bytes], at: int, names: dict[tuple, str]) -> Iterator[tuple[str, int, int]]:
+    """(licence, start, end) of each name that "and" or "or" ties to the one ending at place `at`."""
+    while True:
+        at += 2 if words[at : at + 2] == [b"or", b"later"] else words[at : at + 1] == [b"only"]
+        start = at
+        while start < len(words) and words[start] in _JOINS:
+            start += 1
+        size = named_at(words, start, names)
+        if start == at or not size:
+            return
+        at = start + size
+        yield names[tuple(words[start:at])], start, at
+
+
+def titles(text: bytes, names: dict[tuple, str]) -> Iterator[tuple[str, int, int, int]]:
+    """(licence, first byte of the line, start and end in its words) of lines like "MIT License" or "License: GPLv3"."""
+    done = -1
+    for hit in re.finditer(rb"licen[cs]e", text.translate(_TO_WORDS)):
+        low = max(0, hit.start() - _TITLE_BYTES)
+        first = text.rfind(b"\n", low, hit.start()) + 1 or low
+        last = text.find(b"\n", hit.end(), hit.end() + _TITLE_BYTES)
+        last = len(text) if last < 0 else last
+        if first <= done or (first == low > 0 and text[low - 1] != 10) or last - first > 2 * _TITLE_BYTES:
+            continue
+        done, words = first, words_of(text[first:last])
+        lead = 0
+        while lead < len(words) and words[lead] in (b"the", b"license", b"licence"):
+            lead += 1
+        size = named_at(words, lead, names)
+        end = max([lead + size, *(e for _, _, e in also_named(words, lead + size, names))])
+        if size and set(words[end:]) <= {*words[lead:end], b"only", b"or", b"later"}:
+            yield names[tuple(words[lead : lead + size])], first, lead, lead + size
+
+
 def winnow(grams: np.ndarray, window: int) -> np.ndarray:
     """Places of each window's smallest hash; texts that share `window` grams in a row share one of them."""
     if len(grams) <= window:
@@ -91,7 +141,7 @@ class TemplateIndex:
             done[template] = shift + near
             score, matched, start, end = align(own.tolist(), words[base:stop].tolist(), shift - base, 2 * near)
             start, end = base + start, base + end
-            if matched >= least * len(own) and (names is None or names == telling(text[start:end])):
+            if matched >= least * len(own) and (names is None or (names == telling(text[start:end]) and not negated(text, start))):
                 out.add((score, self.names[template], matched, matched / len(own), start, end))
         return list(out)
 
@@ -116,7 +166,7 @@ def best_apart(matches: list[tuple]) -> list[tuple]:
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram: int = 3, window: int = 2, band: int = 4,
-                  least: float = 0.8, block_rows: int = 2000) -> DataFrame:
+                  least: float = 0.8, block_rows: int = 2000, names: dict[str, str] | None = None) -> DataFrame:
     """One row per notice found: doc_id, license, matched_words, coverage, start and end (characters), matched_text.
 
     `templates` (license, text) defaults to `common_templates`.  It is taken in
@@ -124,10 +174,16 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram: int
     Any run of `gram + window - 1` words shared with a template makes it a
     candidate; it counts where at least `least` of its words align in order
     and, in a notice, the words that name licence and version are the same.
-    Where matches overlap, the best-aligned one is the notice.  A template
-    without words matches nothing, as do null and empty texts.
+    Where matches overlap, the best-aligned one is the notice, and one that
+    "not" or the like denies is none.  `names` (licence by name; those of the
+    common templates if these are used) adds licences named with "and" or "or"
+    after a notice, and lines that hold nothing but a name.  A template without
+    words matches nothing, as do null and empty texts.
     """
     spark = docs.sparkSession
+    if names is None:
+        names = license_names() if templates is None else {}
+    known = {tuple(words_of(name.encode())): license for name, license in names.items()}
     if templates is None:
         templates = spark.createDataFrame(common_templates(), "license string, text string")
     templates = templates.where("text is not null").select(F.col("license").cast("string").alias("license"), "text").distinct()
@@ -138,19 +194,34 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram: int
         rows = templates.where(F.pmod(F.xxhash64("license", "text"), F.lit(blocks)) == block).collect()
         indexes.append(spark.sparkContext.broadcast(TemplateIndex(
             sorted((r.license or "", r.text.encode()) for r in rows if words_of(r.text.encode())), gram, window)))
-    return docs.select("doc_id", "text").mapInArrow(lambda it: _scan(it, indexes, band, least, kind.names), kind)
+    return docs.select("doc_id", "text").mapInArrow(lambda it: _scan(it, indexes, known, band, least, kind.names), kind)
+
 
+def _named(license: str, kind: str, start: int, end: int) -> tuple[float, str, int, float, int, int]:
+    return float(end - start), f"{license} {kind}", end - start, 1.0, start, end
 
-def _scan(batches: Iterator[pa.RecordBatch], indexes: list, band: int, least: float, names: list[str]) -> Iterator[pa.RecordBatch]:
+
+def _scan(batches: Iterator[pa.RecordBatch], indexes: list, known: dict[tuple, str], band: int, least: float,
+          names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows, out = [], []
         for k, text in enumerate(as_bytes(batch.column("text"))):
             if not (words := words_of(text)):
                 continue
             hashed = hashes(words)
-            matches = best_apart([m for i in indexes if len(i.value.keys) for m in i.value.scan(words, hashed, band, least)])
-            if matches:
-                places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_TO_WORDS))]
+            matches = [m for i in indexes if len(i.value.keys) for m in i.value.scan(words, hashed, band, least)]
+            alone = list(titles(text, known)) if known else []
+            if not matches and not alone:
+                continue
+            places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_TO_WORDS))]
+            for name, first, start, end in alone:
+                before = bisect_left(places, (first, 0))
+                matches.append(_named(name, "notice", before + start, before + end))
+            for match in best_apart(matches) if known else []:
+                kind = match[1].rpartition(" ")[2]
+                if kind in ("notice", "tag"):
+                    matches += [_named(name, kind, start, end) for name, start, end in also_named(words, match[5], known)]
+            matches = best_apart(matches)
             for _, name, matched, coverage, start, end in matches:
                 a, b = places[start][0], places[end - 1][1]
                 rows.append(k)

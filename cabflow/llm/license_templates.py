@@ -118,6 +118,22 @@ def common_templates() -> list[tuple[str, str]]:
             names = [f"CC {kind} {version}", *(f"a Creative Commons {s} {version} License" for s in spelled)]
             found += [(f"{label} notice", f"Licensed under {name}") for name in names]
     found += [(f"{tag} tag", f"SPDX-License-Identifier: {tag}") for tag in sorted(tags)]
+    found += [(f"{tag} notice", f"{lead} {tag}") for lead in ("Licensed under", *_LEADS) for tag in sorted(tags) if not tag.startswith("CC")]
     for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
         found.append((f"{path.stem} text", _APPENDIX.split(path.read_text(encoding="utf-8"))[0]))
     return found
+
+
+def license_names() -> dict[str, str]:
+    """Identifier of each licence by the names that follow "licensed under the" and the like."""
+    leads = (*(f"{lead} " for lead in _LEADS), "Licensed under a ", "Licensed under ", "SPDX-License-Identifier: ")
+    found = {}
+    for label, text in common_templates():
+        license, _, kind = label.rpartition(" ")
+        lead = next((lead for lead in leads if text.startswith(lead)), None)
+        if lead and kind in ("notice", "tag"):
+            name = text.removeprefix(lead)
+            # "Apache" or "Artistic" alone is as often no licence.
+            if " " in name or kind == "tag" or not name.istitle():
+                found.setdefault(name, license)
+    return found

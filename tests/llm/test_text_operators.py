@@ -246,6 +246,24 @@ def test_one_word_tells_licence_variants_apart(spark):
         assert sorted((r.doc_id, r.license) for r in found) == [(0, "long"), (1, "short")]
 
 
+def test_denied_joined_and_bare_licence_names(spark):
+    expected = {
+        "This work is not in the public domain.": [], "It is not licensed under the MIT License.": [], "This isn't licensed under the MIT License.": [],
+        "This work is no longer in the public domain.": [], "The artistic license to exaggerate": [], "Apache helicopters need no license": [],
+        "Dual-licensed under the MIT License and the Apache License, Version 2.0": ["MIT notice", "Apache-2.0 notice"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT tag", "Apache-2.0 tag"],
+        "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause OR MIT)": ["GPL-2.0 tag", "BSD-2-Clause tag", "MIT tag"],
+        "Licensed under MIT or Apache-2.0.": ["MIT notice", "Apache-2.0 notice"],
+        "MIT License": ["MIT notice"], "x\n# The MIT License (MIT)\ny": ["MIT notice"], "a b\n\nLicense: GPLv3\n": ["GPL-3.0 notice"],
+        "License: MIT OR Apache-2.0": ["MIT notice", "Apache-2.0 notice"], "I read the MIT License yesterday.": [], "License\nlicense\n": [],
+        "word " * 60 + "MIT License": [], "MIT License" + " word" * 60: [],
+    }
+    rows = license_scan.scan_licenses(table(spark, list(expected))).orderBy("doc_id", "start").collect()
+    found = {text: [r.license for r in rows if r.doc_id == i] for i, text in enumerate(expected)}
+    assert found == expected
+    assert all(list(expected)[r.doc_id][r.start : r.end] == r.matched_text for r in rows)
+
+
 def test_common_licences_and_their_texts_are_known(spark):
     expected = {
         "All rights reserved.": "All rights reserved", "Released under the BSD License.": "BSD notice",
