@@ -79,6 +79,13 @@ def minute_boundaries(start: str | Column, end: str | Column) -> Column:
     return days * 1440 + (F.hour(e) - F.hour(s)) * 60 + (F.minute(e) - F.minute(s))
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from one wall-clock time to another, the same in every session time zone."""
+    s, e = col_(start), col_(end)
+    second = lambda t: (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return minute_boundaries(s, e) * 60_000_000 + second(e) - second(s)
+
+
 def percent_of(part: str | Column, whole: str | Column) -> Column:
     """``r2(part / whole * 100)``, NULL when ``whole`` is zero or NULL."""
     return r2(F.try_divide(col_(part), F.nullif(col_(whole), F.lit(0.0))) * 100)

@@ -20,13 +20,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import ntz_lit, year_month_text
-from cabflow.operators.dedupe import removed_per_group
 from cabflow.operators.merge import (
     BIRTH,
     audit_by_file,
@@ -214,7 +214,8 @@ def evolved_columns(spark: SparkSession, table_schema: list[tuple[str, str]], ro
 
 def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataFrame, *,
                order: list[str] | None = None, load_ts: Column | None = None, null_safe: bool = False,
-               audit_table: str | None = None, audit_mode: str = "append") -> LoadReport:
+               audit_table: str | None = None, audit_mode: str = "append", log_batch: str | None = None,
+               files_before: int = 0) -> LoadReport:
     """Load landing rows of the manifest's files into the raw table at ``table``.
 
     ``rows`` are landing rows (any case, ``source_file`` and ``file_row``
@@ -223,12 +224,16 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     get ``load_ts`` (default: the file's arrival) as INGESTION_TS.
     Every file of the manifest is loaded and audited, also one without rows.
     ``audit_mode`` 'overwrite' lets a caller that replays a batch replace its audit.
+
+    The deduplicated rows are stored once, and everything else is read from
+    them.  They stay at ``log_batch`` if that is given, numbered on from
+    ``files_before``, as one part of a load log.
     """
     report = LoadReport()
     row_types = {f.name.upper(): widened_type(f.dataType) for f in rows.schema.fields}
     conformed = conform_landing_rows(rows)
     m = manifest_columns(manifest)
-    plan = load_plan(m, order or ["FILE_NAME"], load_ts)
+    plan = load_plan(m, order or ["FILE_NAME"], load_ts).withColumn("_SEQ", F.col("_SEQ") + files_before)
     plan = plan.cache()
     loaded = file_schemas(row_types, m.join(plan.select("FILE_NAME"), "FILE_NAME", "left_semi"))
     report.files = len(loaded)
@@ -242,33 +247,35 @@ def load_files(spark: SparkSession, table: str, rows: DataFrame, manifest: DataF
     for f, c, tt, ft in conflicts:
         print(f"type conflict: {f} carries {c} as {ft}; the table keeps {tt}")
 
-    batches = prepare_batches(conformed, plan)
-    removed = removed_per_group(conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)),
-                                               SOURCE_FILE, "left_semi"), BUSINESS_KEY, [SOURCE_FILE])
-    report.removed_by_file = {r[SOURCE_FILE]: r["removed_rows"] for r in removed.collect()}
-
-    months = [r[0] for r in conformed.join(plan.select(F.col("FILE_NAME").alias(SOURCE_FILE)), SOURCE_FILE,
-                                           "left_semi").select(year_month_text(PICKUP)).distinct().collect()]
-    report.months = sorted([m_ for m_ in months if m_ is not None]) + ([None] if None in months else [])
-    target = read_raw_table(spark, table, months)
-    for c, t in new_schema:
-        if c not in target.columns:
-            target = target.withColumn(c, F.lit(None).cast(t))
-    batch_cols = [c for c, _ in new_schema if c != INGESTION_TS]
-    batches = batches.select(
-        *[(F.col(c) if c in batches.columns else F.lit(None)).cast(dict(new_schema)[c]).alias(c) for c in batch_cols],
-        SOURCE_FILE, FILE_ROW, "_SEQ", "_LOAD_TS", "_CARRIES")
-    folded = fold_upsert(target.select(*[c for c, _ in new_schema]), batches, BUSINESS_KEY, null_safe)
-
     # A fresh scratch folder beside the table, made (and removed) by this load only.
     scratch = f"{table}.__load_scratch-{uuid.uuid4().hex[:12]}"
     try:
+        prepared = prepare_batches(conformed, plan)
+        stored = log_batch or f"{scratch}/batch"
+        prepared.write.mode("overwrite").parquet(stored)
+        batches = spark.read.schema(prepared.schema).parquet(stored)
+        kept, months = Counter(), set()
+        for r in batches.groupBy(SOURCE_FILE, year_month_text(PICKUP).alias("month")).count().collect():
+            kept[r[SOURCE_FILE]] += r["count"]
+            months.add(r["month"])
+        delivered = conformed.groupBy(SOURCE_FILE).count().collect()
+        report.removed_by_file = {r[SOURCE_FILE]: r["count"] - kept[r[SOURCE_FILE]] for r in delivered if r[SOURCE_FILE] in kept}
+        report.months = sorted(m_ for m_ in months if m_ is not None) + ([None] if None in months else [])
+        target = read_raw_table(spark, table, report.months)
+        for c, t in new_schema:
+            if c not in target.columns:
+                target = target.withColumn(c, F.lit(None).cast(t))
+        batch_cols = [c for c, _ in new_schema if c != INGESTION_TS]
+        batches = batches.select(
+            *[(F.col(c) if c in batches.columns else F.lit(None)).cast(dict(new_schema)[c]).alias(c) for c in batch_cols],
+            SOURCE_FILE, FILE_ROW, "_SEQ", "_LOAD_TS", "_CARRIES")
+        folded = fold_upsert(target.select(*[c for c, _ in new_schema]), batches, BUSINESS_KEY, null_safe)
         monthly = pickup_month_partition(folded)
         by_month_for_write(monthly).write.mode("overwrite").partitionBy(
             PICKUP_MONTH_PARTITION).parquet(scratch + "/months")
         merged = spark.read.schema(monthly.schema).parquet(scratch + "/months")  # a load without rows writes no file
         if audit_table:
-            audit_by_file(merged, plan, baseline=_untouched_baseline(spark, table, months)).select(
+            audit_by_file(merged, plan, baseline=_untouched_baseline(spark, table, report.months)).select(
                 "FILE_NAME", "timestamp", "total_rows", "duplicate_groups", "buffer_rows",
                 "min_distance", "max_distance", "avg_distance",
             ).write.mode("overwrite").parquet(scratch + "/audit")

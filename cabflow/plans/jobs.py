@@ -507,6 +507,30 @@ def net_out_reversals_job(spark, tables_dir):
     return monthly_net_revenue(trips, as_table(spark, reversed_trips(trips), "final", "reversed_trips"))
 
 
+def trace_trips_job(spark, tables_dir, window_end: dt.date = LAST_DELIVERED_DAY):
+    """Every raw row with the delivery that brought it, the one that last changed it, and whether staging takes it."""
+    from cabflow.plans.tracing import trace_rows
+    return trace_rows(_raw_rows_for_table(spark, tables_dir), _load_log(spark, tables_dir), window_end)
+
+
+def current_trips_job(spark, tables_dir):
+    """One row per real trip in its latest delivered state; current and cancelled trips are stored as a table each."""
+    from cabflow.plans.tracing import latest_states
+    latest = latest_states(*_landing(spark, tables_dir))
+    path = S.run_dir(spark, "current-trips") + "/trips"
+    latest.write.partitionBy("cancelled").parquet(path)
+    return spark.read.schema(latest.schema).parquet(path).where("not cancelled").drop("cancelled")
+
+
+def screen_deliveries_job(spark, tables_dir):
+    """The decision on each landing file; those that pass are loaded into the raw table."""
+    from cabflow.plans.ingest import create_raw_table
+    from cabflow.plans.screening import load_screened
+    live = S.run_dir(spark, "screened") + "/raw_trips"
+    create_raw_table(spark, live, _raw_rows_for_table(spark, tables_dir))
+    return load_screened(spark, live, *_landing(spark, tables_dir)).drop("loaded")
+
+
 def compare_loads_job(spark, tables_dir, before=dt.datetime(2024, 12, 31), after=dt.datetime(2025, 12, 31)):
     from cabflow.plans.timetravel import compare_counts
     return compare_counts(_raw_rows_for_table(spark, tables_dir), _load_log(spark, tables_dir), before, after)
@@ -606,8 +630,29 @@ def query_warehouse_job(spark, tables_dir, sql: str = WAREHOUSE_QUESTION, at=sta
     return query_tables(spark, root, sql)
 
 
+def catalog_warehouse_job(spark, tables_dir, at=staging.DEFAULT_AT):
+    """Every column of the nine stored models with its type, gaps, distinct values and range; stored beside them."""
+    from cabflow.plans.catalog import catalog
+    from cabflow.plans.warehouse import build_models
+    from cabflow.sources.tables import materialize
+    root = S.run_dir(spark, "warehouse")
+    return materialize(catalog(build_models(spark, raw_table(spark, tables_dir), root, at).tables), root, "audit", "column_catalog")
+
+
 # --- planning ------------------------------------------------------------------
 
+def busy_taxis_job(spark, tables_dir):
+    """Taxis occupied at once in every hour, over all deliveries."""
+    from cabflow.plans.fleet import busy_taxis
+    return busy_taxis(staging.clean_trips(current_raw(spark, tables_dir)))
+
+
+def audit_fares_job(spark, tables_dir, k: float = 3):
+    """Trips whose fare doesn't fit the tariff of their rate code, over all deliveries."""
+    from cabflow.plans.fleet import unusual_fares
+    return unusual_fares(staging.clean_trips(current_raw(spark, tables_dir)), k)
+
+
 def demand_forecast_job(spark, tables_dir, weeks: int = 4):
     from cabflow.plans.forecast import seasonal_demand_forecast
     return seasonal_demand_forecast(staged(spark, tables_dir), weeks)

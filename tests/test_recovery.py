@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 
 from cabflow import session as S
 from cabflow.functions.columns import ntz_lit
-from cabflow.plans import ingest, jobs, marts, reports, staging, timetravel
+from cabflow.plans import ingest, jobs, marts, refresh, reports, staging, timetravel
 from cabflow.plans.warehouse import build_models
 from cabflow.sources.raw import align_to_raw
 from cabflow.sources.tables import query_tables
@@ -41,7 +42,7 @@ def landing(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("stop_at", ["prepare_batches", "refresh", "record_loaded"])
+@pytest.mark.parametrize("stop_at", ["load_plan", "refresh", "record_loaded"])
 def test_a_stopped_stream_ends_with_the_right_marts(spark, landing, monkeypatch, stop_at):
     root = S.run_dir(spark, "stream-stop")
     base = align_to_raw(jobs.raw_table(spark, tables("sf0.001")))
@@ -116,3 +117,15 @@ def test_rollup_agrees_with_the_daily_mart_unless_changed(spark):
     rollup, daily = reports.staging_month_rollup(stg), marts.daily_summary(stg)
     assert rollup.count() > 4 and reports.disagreeing_months(rollup, daily).count() == 0
     assert reports.disagreeing_months(rollup, daily.where("trip_date != '2024-02-03'")).count() == 1
+
+
+def test_a_second_night_stores_only_what_changed(spark, landing):
+    root = S.run_dir(spark, "nights")
+    base = align_to_raw(jobs.raw_table(spark, tables("sf0.001")))
+    nights = [dt.datetime(2024, 9, 20, 3), dt.datetime(2024, 9, 21, 3)]
+    steps = [{r.step: r for r in refresh.nightly_refresh(spark, landing, root, base, nights[0], 3).collect()}]
+    versions = refresh.stored_history(spark, f"{root}/snapshots/scd_clean_trips").count()
+    land(pathlib.Path(landing), "trips_2024-09_v1.parquet", [dt.datetime(2024, 9, 1, 8)], 1_729_000_000)
+    steps.append({r.step: r for r in refresh.nightly_refresh(spark, landing, root, base, nights[1], 3).collect()})
+    assert [s["snapshot"].detail for s in steps] == [f"opened={versions}, closed=0", "opened=1, closed=0"]
+    assert refresh.stored_history(spark, f"{root}/snapshots/scd_clean_trips").count() == versions + 1

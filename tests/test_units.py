@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.operators import checks as C
-from cabflow.operators.history import scd2_step, with_trip_key
+from cabflow.operators.history import history_of, scd2_changes, with_trip_key
 from cabflow.operators.quantiles import exact_quantile
 from cabflow.plans import quality, staging, star
 from cabflow.plans.ingest import missing_months
@@ -174,10 +174,15 @@ def test_snapshot_scenario(spark, boundary_raw):
         return staging.clean_trips(out)
 
     def step(h, current, at):
-        # Each run's history is stored before the next run, as a refresh does.
-        return scd2_step(h, current, at).checkpoint()
+        # Each run's changes are stored before the next run, as a refresh does.
+        new = scd2_changes(h and history_of(h), current, at).checkpoint()
+        changed.append(new.count())
+        return h.unionByName(new) if h else new
+
+    changed = []
 
     def counts(h):
+        h = history_of(h)
         r = h.agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("valid_to").isNull()).alias("o")).first()
         return r.t, r.o, r.t - r.o
 
@@ -199,8 +204,9 @@ def test_snapshot_scenario(spark, boundary_raw):
     a3 = a2.withColumn("TIP_AMOUNT", F.lit(None).cast("double"))
     h = step(h, stg(a3, b3), D(2025, 1, 7))
     assert counts(h) == (6, 4, 2)
+    assert changed == [3, 0, 2, 0, 1, 0, 2]
     with pytest.raises(ValueError):
-        scd2_step(h, stg(a3, b3), D(2025, 1, 1))
+        scd2_changes(history_of(h), stg(a3, b3), D(2025, 1, 1))
 
 
 def test_inline_star_view_equals_joined_star_view(spark):
