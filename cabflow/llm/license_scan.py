@@ -20,7 +20,9 @@ _NAMES = (
     "general gfdl gpl isc lesser lgpl library mit modified mozilla mpl nc nd new noderivatives noderivs noncommercial original "
     "revised sa sharealike sil simplified unlicense zero zlib isn never no not wasn"
 )
-_NOT = re.compile(rb"(?<!\S)(?:not|never|no longer|[a-z]+n t)(?: licensed| released| distributed| available)?$")
+# Words that deny the notice right after them; a new line or sentence in between parts them.
+_NOT = re.compile(rb"(?i)(?:\b(?:not|never|no longer)|n(?:'|\xe2\x80\x99)t)(?: +(?:licensed|released|distributed|available))? +$")
+_NOT_BYTES = 60
 _JOINS = {b"and", b"or", b"the", b"a", b"under"}
 _TITLE_BYTES = 100
 _LONGEST_NAME = 20
@@ -34,9 +36,9 @@ def telling(words: list[bytes]) -> set[bytes]:
     return set(_TELLING.findall(b" ".join(words)))
 
 
-def negated(words: list[bytes], at: int) -> bool:
-    """Whether the words before place `at` deny what follows."""
-    return bool(_NOT.search(b" ".join(words[max(0, at - 3) : at])))
+def denied(text: bytes, at: int) -> bool:
+    """Whether the words before byte `at` deny what follows in their sentence."""
+    return bool(_NOT.search(text[max(0, at - _NOT_BYTES) : at]))
 
 
 def named_at(words: list[bytes], at: int, names: dict[tuple, str]) -> int:
@@ -141,7 +143,7 @@ class TemplateIndex:
             done[template] = shift + near
             score, matched, start, end = align(own.tolist(), words[base:stop].tolist(), shift - base, 2 * near)
             start, end = base + start, base + end
-            if matched >= least * len(own) and (names is None or (names == telling(text[start:end]) and not negated(text, start))):
+            if matched >= least * len(own) and (names is None or names == telling(text[start:end])):
                 out.add((score, self.names[template], matched, matched / len(own), start, end))
         return list(out)
 
@@ -214,6 +216,7 @@ def _scan(batches: Iterator[pa.RecordBatch], indexes: list, known: dict[tuple, s
             if not matches and not alone:
                 continue
             places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(_TO_WORDS))]
+            matches = [m for m in matches if m[5] - m[4] > _NOTICE_WORDS or not denied(text, places[m[4]][0])]
             for name, first, start, end in alone:
                 before = bisect_left(places, (first, 0))
                 matches.append(_named(name, "notice", before + start, before + end))

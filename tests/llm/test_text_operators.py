@@ -254,6 +254,7 @@ def test_denied_joined_and_bare_licence_names(spark):
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT tag", "Apache-2.0 tag"],
         "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause OR MIT)": ["GPL-2.0 tag", "BSD-2-Clause tag", "MIT tag"],
         "Licensed under MIT or Apache-2.0.": ["MIT notice", "Apache-2.0 notice"],
+        "Take it or not.\nReleased under the MIT License.": ["MIT notice"], "whether or not\nReleased under the MIT License.": ["MIT notice"],
         "MIT License": ["MIT notice"], "x\n# The MIT License (MIT)\ny": ["MIT notice"], "a b\n\nLicense: GPLv3\n": ["GPL-3.0 notice"],
         "License: MIT OR Apache-2.0": ["MIT notice", "Apache-2.0 notice"], "I read the MIT License yesterday.": [], "License\nlicense\n": [],
         "word " * 60 + "MIT License": [], "MIT License" + " word" * 60: [],
