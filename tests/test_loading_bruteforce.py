@@ -14,8 +14,11 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from cabflow.operators import merge
+from cabflow.operators.dedupe import keep_first
 from cabflow.plans import jobs
-from cabflow.sources.raw import BUSINESS_KEY, RAW_COLUMNS
+from cabflow.sources.landing import conform_landing_rows, manifest_columns
+from cabflow.sources.raw import BUSINESS_KEY, RAW_COLUMNS, align_to_raw
 from tests.conftest import tables
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -174,6 +177,18 @@ def test_backup_restore_equals_as_of(spark):
     assert _as_tuples(got, OUT_COLS) == _as_tuples(expected, OUT_COLS)
 
 
+def test_a_load_shuffles_its_rows_once_and_sorts_none_before(spark):
+    base = align_to_raw(jobs.raw_table(spark, tables("sf0.001")))
+    rows, manifest = jobs._landing(spark, tables("sf0.001"))
+    plan = merge.load_plan(manifest_columns(manifest), ["FILE_NAME"])
+    folded = merge.with_second(merge.fold_upsert(base, merge.with_plan(conform_landing_rows(rows), plan), plan=plan))
+    shown = folded._jdf.queryExecution().executedPlan().toString()
+    assert shown.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in shown
+    assert "WindowGroupLimit" not in shown
+    first = keep_first(conform_landing_rows(rows), BUSINESS_KEY, ["SOURCE_FILE"], "FILE_ROW")
+    assert "WindowGroupLimit" not in first._jdf.queryExecution().executedPlan().toString()
+
+
 # --- history -------------------------------------------------------------------
 
 WINDOW = (dt.datetime(2024, 1, 1), dt.datetime(2025, 12, 1))
