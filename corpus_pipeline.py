@@ -50,10 +50,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id and the piece ids of the text, checked by decoding them; a null or empty text has none."""
+    """doc_id, the piece ids of the text, checked by decoding them, and its next best segmentations; a null or empty text has no ids."""
     prepare(spark)
-    encoded = sentencepiece.encode_texts(docs.select("doc_id", "text"), queries.piece_model(), n_best=1)
-    return encoded.select("row.doc_id", "ids", "score", "exact")
+    encoded = sentencepiece.encode_texts(docs.select("doc_id", "text"), queries.piece_model())
+    return encoded.select("row.doc_id", "ids", "score", "next_best", "exact")
 
 
 STAGES = [

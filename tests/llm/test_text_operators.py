@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cabflow.llm import decontaminate, language_id, license_scan, line_dedup, near_dedup, quality, sampling, sentencepiece
 from cabflow.llm.queries import piece_model
 
@@ -162,6 +163,11 @@ def test_encoding_is_exact_and_its_next_best_decode_to_the_same_text(spark, corp
         i: t or "" for i, t in enumerate(corpus[-9:])}
 
 
+def test_the_pipeline_keeps_the_next_best_segmentations(spark):
+    docs = table(spark, ["Several ways lead through a sentence like this one."])
+    assert len(corpus_pipeline.encode_pieces(spark, docs, "").first().next_best) == 3
+
+
 def test_the_n_best_are_the_best_of_all_segmentations():
     model = sentencepiece.PieceModel.load(piece_model())
 
