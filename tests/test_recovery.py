@@ -14,7 +14,7 @@ from cabflow import session as S
 from cabflow.functions.columns import ntz_lit
 from cabflow.plans import ingest, jobs, marts, refresh, reports, staging, timetravel
 from cabflow.plans.warehouse import build_models
-from cabflow.sources.raw import align_to_raw
+from cabflow.sources.raw import align_to_raw, read_raw
 from cabflow.sources.tables import query_tables
 from cabflow.streaming import live
 from tests.conftest import tables
@@ -69,6 +69,16 @@ def test_a_stopped_stream_ends_with_the_right_marts(spark, landing, monkeypatch,
     assert live.loaded_log(spark, root).count() == 4
 
 
+def test_a_loaded_table_tells_which_file_brought_a_row(spark, landing):
+    root = S.run_dir(spark, "origins")
+    base = align_to_raw(jobs.raw_table(spark, tables("sf0.001")))
+    live.run_until_caught_up(spark, landing, root, base=base, max_files_per_trigger=3)
+    stored = spark.read.option("mergeSchema", "true").parquet(root + "/raw_trips").where("_BIRTH > 0")
+    assert sorted((r["_BIRTH"], r["count"]) for r in stored.groupBy("_BIRTH").count().collect()) == [(1, 2), (2, 2)]
+    assert live.live_raw(spark, root).columns == read_raw(spark, root + "/raw_trips").columns == base.columns
+    assert isinstance(live.loaded_log(spark, root).first()["_CARRIES"], str)
+
+
 @pytest.mark.parametrize("source", ["copy", "log"])
 def test_a_restored_table_can_be_loaded_into(spark, landing, source):
     root = S.run_dir(spark, "restore")
