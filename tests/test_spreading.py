@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.operators import dedupe, merge, spreading
+from cabflow.plans import ingest
 from cabflow.plans.tracing import latest_states
 from cabflow.sources.landing import FILE_ROW, SOURCE_FILE, conform_landing_rows
 from cabflow.sources.raw import BUSINESS_KEY, align_to_raw
@@ -52,3 +53,14 @@ def test_latest_states_are_found_in_small_tasks(landed, manifest):
     latest = latest_states(landed, manifest)
     assert shuffles(latest) == 1
     assert latest.count() == 4000 and largest_task(latest) < 400
+
+
+def test_a_new_table_gets_its_statistics_without_another_shuffle(spark, landed, tmp_path):
+    table = str(tmp_path / "raw_trips")
+    rows = align_to_raw(conform_landing_rows(landed))
+    ingest.create_raw_table(spark, table, rows.unionByName(rows.limit(3)))
+    stored = spark.read.parquet(table)
+    assert stored.where("_SECOND").count() == 3
+    assert ingest.read_raw_table(spark, table).columns == rows.columns
+    stats = spark.read.parquet(ingest.stats_path(table)).collect()
+    assert [(r.n, r.dups) for r in stats] == [(4003, 3)]
